@@ -21,7 +21,10 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # An integer as typed: optional sign and digits.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def col(c: str | Column) -> Column:
@@ -55,17 +58,17 @@ def epoch_seconds(ts: str | Column) -> Column:
     Computed as a difference of wall-clock timestamps, so it does not depend
     on the session time zone.
     """
-    return F.timestamp_diff("MICROSECOND", _EPOCH, col(ts)) / F.lit(1e6)
+    return F.timestamp_diff("MICROSECOND", _epoch(), col(ts)) / F.lit(1e6)
 
 
 def epoch_micros(ts: str | Column) -> Column:
     """Microseconds from the epoch to a wall-clock timestamp, as a bigint."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH, col(ts))
+    return F.timestamp_diff("MICROSECOND", _epoch(), col(ts))
 
 
 def from_epoch_micros(us: str | Column) -> Column:
     """Inverse of :func:`epoch_micros`."""
-    return F.timestamp_add("MICROSECOND", col(us), _EPOCH)
+    return F.timestamp_add("MICROSECOND", col(us), _epoch())
 
 
 def to_local(ts: str | Column, zone: str = LOCAL_ZONE) -> Column:
