@@ -260,3 +260,68 @@ def direction_asymmetry(
 
 def direction_asymmetry_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return direction_asymmetry(Archive(spark, data_dir).links)
+
+
+# Reference SQL of the layer checks.  A valid line is 'LINESTRING (' + at least
+# two 'x y' pieces + ')'; its vertices are the pieces in the order written.
+_NUM_SQL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+_LINES_SQL = f"""
+lp AS (SELECT *, string_split(substr(wkt, 13, length(wkt) - 13), ',') AS pieces FROM links),
+lv AS (SELECT *, coalesce(starts_with(wkt, 'LINESTRING (') AND ends_with(wkt, ')') AND len(pieces) >= 2
+                          AND list_bool_and(list_transform(pieces,
+                                lambda p: regexp_matches(p, '^ *{_NUM_SQL} +{_NUM_SQL} *$'))), false) AS valid
+       FROM lp),
+vx AS (SELECT link_id, layer, CAST(generate_subscripts(pieces, 1) AS INTEGER) AS pos,
+              unnest(pieces) AS piece FROM lv WHERE valid),
+pt AS (SELECT link_id, layer, pos,
+              CAST(string_split_regex(trim(piece), ' +')[1] AS DOUBLE) AS x,
+              CAST(string_split_regex(trim(piece), ' +')[2] AS DOUBLE) AS y FROM vx)
+"""
+
+LAYER_VALIDATION_SQL = f"""
+WITH {_LINES_SQL}
+SELECT link_id, layer, CASE WHEN wkt IS NULL THEN 'null' WHEN starts_with(wkt, 'MULTILINESTRING') THEN 'multipart'
+                            ELSE 'malformed' END AS reason
+FROM lv WHERE NOT valid
+"""
+
+LINK_VERTICES_SQL = f"WITH {_LINES_SQL} SELECT link_id, pos, x, y FROM pt"
+
+LAYER_EXTENT_SQL = f"""
+WITH {_LINES_SQL}
+SELECT layer, min(x) AS min_x, min(y) AS min_y, max(x) AS max_x, max(y) AS max_y FROM pt GROUP BY layer
+"""
+
+def _long_sql(keys: str) -> str:
+    return " UNION ALL ".join(f"SELECT {keys}, '{t}' AS tst, {t} AS delta FROM d" for t in ENDPOINT_TESTS)
+
+
+_ENDS_SQL = """
+se AS (SELECT link_id, (SELECT x FROM pt WHERE pt.link_id = l.link_id AND pos = 1) AS sx,
+              (SELECT y FROM pt WHERE pt.link_id = l.link_id AND pos = 1) AS sy,
+              (SELECT x FROM pt WHERE pt.link_id = l.link_id ORDER BY pos DESC LIMIT 1) AS ex,
+              (SELECT y FROM pt WHERE pt.link_id = l.link_id ORDER BY pos DESC LIMIT 1) AS ey
+       FROM lv l)
+"""
+
+CHECK_LINK_ENDPOINTS_SQL = f"""
+WITH {_LINES_SQL}, {_ENDS_SQL},
+e AS (SELECT DISTINCT route_id AS link_id, origin, destination FROM routes
+      WHERE project = 'intercity' AND matrix_project IS NULL),
+d AS (SELECT e.link_id, e.origin, e.destination,
+             se.sx - ({_pieces_sql('e.origin', 2)}) AS tst1, se.sy - ({_pieces_sql('e.origin', 1)}) AS tst2,
+             se.ex - ({_pieces_sql('e.destination', 2)}) AS tst3,
+             se.ey - ({_pieces_sql('e.destination', 1)}) AS tst4
+      FROM e JOIN se USING (link_id))
+{_long_sql("link_id, origin, destination")}
+"""
+
+CHECK_ENDPOINTS_SQL = f"""
+WITH links AS (SELECT segment_id AS link_id, wkt, origin_x, origin_y, destination_x, destination_y,
+                      'layer' AS layer FROM segment_layer),
+{_LINES_SQL}, {_ENDS_SQL},
+d AS (SELECT s.segment_id, se.sx - s.origin_x AS tst1, se.sy - s.origin_y AS tst2,
+             se.ex - s.destination_x AS tst3, se.ey - s.destination_y AS tst4
+      FROM segment_layer s JOIN se ON se.link_id = s.segment_id)
+{_long_sql("segment_id")}
+"""
