@@ -14,13 +14,13 @@ def time_histogram(spark: SparkSession, df: DataFrame, ts: str, bins: int = 30)
     A row at ``t`` falls in ``1 + floor(bins * (t - lo) / (hi - lo))`` in exact
     integer microseconds, the greatest value in the last bin, and everything
     in bin 1 when ``hi = lo``.  Every bin is returned, empty ones with 0.  The
-    span is a scalar subquery, so the plan stays lazy and no join is needed to
-    attach it.
+    span is fetched first as one aggregated row (two numbers), so the binning
+    pass sees it as constants and needs no join.
     """
     us = df.where(F.col(ts).isNotNull()).select(epoch_micros(ts).alias("_us"))
-    span = us.agg(F.min("_us").alias("lo"), F.max("_us").alias("hi"))
-    lo = span.select("lo").scalar()
-    hi = span.select("hi").scalar()
+    span = us.agg(F.min("_us").alias("lo"), F.max("_us").alias("hi")).first()
+    lo = F.lit(span["lo"]).cast("bigint")
+    hi = F.lit(span["hi"]).cast("bigint")
     width = hi - lo
     raw_bin = F.when(width == 0, F.lit(1)).otherwise(
         F.least(F.lit(bins), F.lit(1) + F.expr(f"({bins} * _off) div _width"))

@@ -21,6 +21,7 @@ from routewise.operators.relational import (
 )
 from routewise.operators.time_bins import time_histogram as _time_histogram
 from routewise.plans.common import DISTINCT_MEASUREMENTS_CTE
+from routewise.session import materialize
 from routewise.sources.tables import MEASUREMENT_COLUMNS, Archive
 
 INTERCITY = "intercity"
@@ -98,11 +99,13 @@ TOP_PROJECTS_SQL = f"SELECT * FROM ({PROJECT_RANKING_SQL}) WHERE rank <= 10"
 def daily_coverage(obs: DataFrame, k: int = 10) -> DataFrame:
     """Distinct measurements per day for each of the ``k`` largest projects.
 
-    The daily counts are computed once; the ranking is their sum per project,
-    so the data is grouped a single time and the top-k filter is a null-safe
-    semi join between two small aggregates.
+    The daily counts are computed once and stored (a table of projects times
+    days); the ranking is their sum per project, and the top-k filter is a
+    null-safe semi join between two reads of that small table.  Storing it
+    keeps the optimizer from pushing the semi join down to the raw rows,
+    which would scan the observations a second time.
     """
-    daily = (
+    daily = materialize(
         distinct_measurements(obs)
         .groupBy("project", utc_date("ts").alias("date"))
         .agg(F.count(F.lit(1)).alias("n"))

@@ -31,6 +31,7 @@ from routewise.operators.relational import distinct_measurements
 from routewise.plans.calendar import day_type_calendar
 from routewise.plans.common import DISTINCT_MEASUREMENTS_CTE, output_dir
 from routewise.sources import files
+from routewise.session import materialize
 from routewise.sources.tables import Archive
 
 INTERCITY = "intercity"
@@ -111,8 +112,13 @@ def route_variants(obs: DataFrame, links: DataFrame, eps_fraction: float = EPS_F
     deviation from it, and the labels of :func:`density_clusters` with a
     radius of ``eps_fraction`` of the nominal length.
     """
+    return _labelled_lengths(_length_counts(obs), links, eps_fraction)
+
+
+def _labelled_lengths(counts: DataFrame, links: DataFrame, eps_fraction: float = EPS_FRACTION) -> DataFrame:
+    """Cluster the per-length counts ``(segment_id, direction, route_id, length_m, n, ...)``."""
     group = Window.partitionBy("segment_id", "direction")
-    counted = _length_counts(obs).join(_nominal(links), "route_id", "left")
+    counted = counts.join(_nominal(links), "route_id", "left")
     measured = counted.withColumns(
         {
             "n_lengths": F.count(F.lit(1)).over(group),
@@ -123,6 +129,7 @@ def route_variants(obs: DataFrame, links: DataFrame, eps_fraction: float = EPS_F
         }
     )
     labelled = density_clusters(measured, ["segment_id", "direction"], "length_m", "_eps")
+    extra = [c for c in counts.columns if c not in ("segment_id", "direction", "route_id", "length_m", "n")]
     return labelled.select(
         "segment_id",
         "direction",
@@ -136,6 +143,7 @@ def route_variants(obs: DataFrame, links: DataFrame, eps_fraction: float = EPS_F
         "cluster",
         "variant",
         "n_variants",
+        *extra,
     )
 
 
@@ -215,21 +223,23 @@ SELECT segment_id, direction, top_share, l.wkt FROM t LEFT JOIN links l ON l.lin
 """
 
 
-def _variant_labels(obs: DataFrame, links: DataFrame) -> DataFrame:
-    return route_variants(obs, links).select("segment_id", "direction", "length_m", "variant", "nominal_m")
-
-
 def variant_series(obs: DataFrame, links: DataFrame) -> DataFrame:
     """Every intercity measurement with its route variant, time of day and nominal length.
 
-    The variant labels are one row per distinct length; joining them back to
-    the measurements is an equi-join on (segment, direction, length) whose
-    strategy the adaptive planner picks from the runtime sizes.
+    The distinct measurements are stored once and feed both the labels and
+    the rows, so the observations are scanned a single time.  The labels are
+    one row per distinct length; joining them back to the measurements is an
+    equi-join on (segment, direction, length) whose strategy the adaptive
+    planner picks from the runtime sizes.
     """
-    rows = with_segment(
-        intercity_measurements(obs).where(F.col("route_id").isNotNull() & F.col("length_m").isNotNull())
+    rows = materialize(
+        with_segment(
+            intercity_measurements(obs).where(F.col("route_id").isNotNull() & F.col("length_m").isNotNull())
+        )
     )
-    labelled = rows.join(_variant_labels(obs, links), ["segment_id", "direction", "length_m"], "left")
+    counts = rows.groupBy("segment_id", "direction", "route_id", "length_m").agg(F.count(F.lit(1)).alias("n"))
+    labels = _labelled_lengths(counts, links).select("segment_id", "direction", "length_m", "variant", "nominal_m")
+    labelled = rows.join(labels, ["segment_id", "direction", "length_m"], "left")
     return labelled.select(
         "segment_id",
         "direction",
@@ -261,22 +271,22 @@ FROM s LEFT JOIN rv USING (segment_id, direction, length_m)
 def variant_travel_times(obs: DataFrame, links: DataFrame) -> DataFrame:
     """Travel time and speed of each route variant.
 
-    Sums are taken per exact length first and only then joined to the
-    variant labels, so the join never sees individual measurements.
+    One aggregate per exact length carries both what the clustering needs
+    (the count) and the time sums, so the variant labels and the sums come
+    from a single scan and the measurements are never joined back.
     """
     rows = with_segment(
         intercity_measurements(obs).where(F.col("route_id").isNotNull() & F.col("length_m").isNotNull())
     )
     timed = F.col("time_s").isNotNull()
-    per_length = rows.groupBy("segment_id", "direction", "length_m").agg(
+    per_length = rows.groupBy("segment_id", "direction", "route_id", "length_m").agg(
         F.count(F.lit(1)).alias("n"),
         F.count("time_s").alias("n_timed"),
         F.sum("time_s").alias("t"),
         F.sum(F.when(timed, F.col("length_m"))).alias("d"),
     )
-    labels = _variant_labels(obs, links).select("segment_id", "direction", "length_m", "variant")
     per_variant = (
-        per_length.join(labels, ["segment_id", "direction", "length_m"], "left")
+        _labelled_lengths(per_length, links)
         .groupBy("segment_id", "direction", "variant")
         .agg(
             F.sum("n").alias("n"),

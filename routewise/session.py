@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORK_DIR_CONF = "spark.checkpoint.dir"
 
@@ -71,3 +71,14 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
 def data_path(data_dir: str, table: str) -> str:
     """Path of one archive table inside a folder of Parquet tables."""
     return os.path.join(data_dir, f"{table}.parquet")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a result used by several branches of one plan to the shared work folder.
+
+    A reliable checkpoint: the rows are computed once, stored under
+    ``spark.checkpoint.dir`` and read back with a fresh lineage, so later
+    branches neither repeat the scan nor depend on executors that may be lost.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
