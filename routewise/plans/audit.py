@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from routewise.functions.scalars import speed_kmh, utc_date
+from routewise.functions.scalars import LOCAL_ZONE, speed_kmh, to_local, utc_date
 from routewise.operators.relational import (
     distinct_measurements,
     measurement_copies,
@@ -465,3 +465,31 @@ STREAM_DAILY_COVERAGE_SQL = f"""
 WITH {DISTINCT_MEASUREMENTS_CTE}
 SELECT project, CAST(ts AS DATE) AS date, count(*) AS n FROM m GROUP BY ALL
 """
+
+
+def local_hour_coverage(obs: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Distinct measurements per project and local hour of day, with each hour's share.
+
+    The stored times are UTC; the survey polled on the local clock.  Comparing
+    this table with :func:`hourly_coverage` shows the offset between the two,
+    summer time included.
+    """
+    counts = (
+        distinct_measurements(obs)
+        .where(F.col("ts").isNotNull())
+        .groupBy("project", F.hour(to_local("ts", zone)).cast("int").alias("local_hour"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("project")))
+
+
+def local_hour_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return local_hour_coverage(Archive(spark, data_dir).observations)
+
+
+LOCAL_HOUR_COVERAGE_SQL = f"""
+WITH {DISTINCT_MEASUREMENTS_CTE},
+c AS (SELECT project, CAST(hour(timezone('Asia/Jerusalem', timezone('UTC', ts))) AS INTEGER) AS local_hour,
+             count(*) AS n FROM m WHERE ts IS NOT NULL GROUP BY ALL)
+SELECT project, local_hour, n, CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY project) AS share FROM c
+"""

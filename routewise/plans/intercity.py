@@ -455,3 +455,94 @@ SELECT segment_id, hour, weekday,
 FROM s WHERE segment_id IN (SELECT link_id FROM links WHERE link_id <= 200)
 GROUP BY ALL
 """
+
+
+def speed_profile_local(obs: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """As :func:`speed_profile`, but by local hour and local weekday.
+
+    Rush hours and the Sunday-to-Thursday working week follow the local
+    clock, so a measurement at 22:30 UTC on a Thursday in summer belongs to
+    Friday 01:30 local and is left out.
+    """
+    rows = (
+        intercity_measurements(obs)
+        .where(F.col("ts").isNotNull() & (F.col("day_type") == ORDINARY_DAY))
+        .withColumn("_local", to_local("ts", zone))
+        .where(is_sunday_to_thursday("_local"))
+    )
+    keys = [
+        "route_id",
+        F.hour("_local").cast("int").alias("local_hour"),
+        F.dayofweek("_local").cast("int").alias("local_weekday"),
+    ]
+    sums = _profile_sums(rows, keys)
+    return sums.withColumn("speed_kmh", speed_kmh("length_m_sum", "time_s_sum"))
+
+
+def speed_profile_local_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return speed_profile_local(Archive(spark, data_dir).observations)
+
+
+SPEED_PROFILE_LOCAL_SQL = f"""
+WITH {DISTINCT_MEASUREMENTS_CTE},
+l AS (SELECT *, CAST(timezone('Asia/Jerusalem', timezone('UTC', ts)) AS TIMESTAMP) AS lt FROM m
+      WHERE project = 'intercity' AND ts IS NOT NULL AND day_type = 1),
+p AS (SELECT route_id, CAST(hour(lt) AS INTEGER) AS local_hour, CAST(dayofweek(lt) + 1 AS INTEGER) AS local_weekday,
+             count(*) AS n, CAST(coalesce(sum(time_s), 0) AS BIGINT) AS time_s_sum,
+             CAST(coalesce(sum(length_m), 0) AS BIGINT) AS length_m_sum
+      FROM l WHERE dayofweek(lt) BETWEEN 0 AND 4 GROUP BY ALL)
+SELECT *, CASE WHEN time_s_sum <> 0 THEN CAST(3.6 AS DOUBLE) * length_m_sum / time_s_sum END AS speed_kmh FROM p
+"""
+
+
+def segment_series_daily(obs: DataFrame, links: DataFrame) -> DataFrame:
+    """Each segment's labelled measurements nested per UTC date, both directions side by side.
+
+    One row per (segment_id, date): ``obs_d1`` and ``obs_d2`` hold that day's
+    measurements of each direction as (ts, time_s, length_m, variant) structs,
+    sorted by ts, then time_s, length_m and variant, NULL last; a direction
+    with no rows that day gives NULL.  A day of polling bounds every nested
+    group, so no task ever holds a segment's whole history.
+    """
+    series = variant_series(obs, links).withColumn("date", utc_date("ts"))
+
+    def nested(d: int) -> F.Column:
+        key = F.struct(
+            F.col("ts").isNull().alias("k0"),
+            F.col("ts").alias("k1"),
+            F.col("time_s").isNull().alias("k2"),
+            F.col("time_s").alias("k3"),
+            F.col("length_m").isNull().alias("k4"),
+            F.col("length_m").alias("k5"),
+            F.col("variant").isNull().alias("k6"),
+            F.col("variant").alias("k7"),
+        )
+        entry = F.struct(
+            key.alias("key"),
+            F.struct("ts", "time_s", "length_m", "variant").alias("row"),
+        )
+        items = F.sort_array(F.collect_list(F.when(F.col("direction") == d, entry)))
+        rows = F.transform(items, lambda e: e["row"])
+        return F.when(F.size(rows) > 0, rows)
+
+    return series.groupBy("segment_id", "date").agg(
+        nested(1).alias("obs_d1"), nested(2).alias("obs_d2")
+    )
+
+
+def segment_series_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = Archive(spark, data_dir)
+    return segment_series_daily(a.observations, a.links)
+
+
+SEGMENT_SERIES_DAILY_SQL = f"""
+WITH s AS ({VARIANT_SERIES_SQL})
+SELECT segment_id, CAST(ts AS DATE) AS date,
+       list({{'ts': ts, 'time_s': time_s, 'length_m': length_m, 'variant': variant}}
+            ORDER BY ts NULLS LAST, time_s NULLS LAST, length_m NULLS LAST, variant NULLS LAST)
+         FILTER (WHERE direction = 1) AS obs_d1,
+       list({{'ts': ts, 'time_s': time_s, 'length_m': length_m, 'variant': variant}}
+            ORDER BY ts NULLS LAST, time_s NULLS LAST, length_m NULLS LAST, variant NULLS LAST)
+         FILTER (WHERE direction = 2) AS obs_d2
+FROM s GROUP BY ALL
+"""
