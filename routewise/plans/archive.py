@@ -44,6 +44,22 @@ def user_table_names(source_tables: DataFrame) -> list[str]:
     return [r["table_name"] for r in rows]
 
 
+def _presence(source_tables: DataFrame, names: list[str]) -> DataFrame:
+    """One row per source, one int column ``_t<i>`` per name: 1 where the source holds it.
+
+    Internal column names keep table names that differ only in case (Spark
+    resolves column names case-insensitively) or hold dots apart; the values
+    are compared exactly.
+    """
+    user = F.col("table_type") == USER_TABLE
+    cells = [
+        F.max(F.when(user & (F.col("table_name") == F.lit(n)), F.lit(1))).cast("int").alias(f"_t{i}")
+        for i, n in enumerate(names)
+    ]
+    by_source = source_tables.withColumn("source", source_name("path")).groupBy("source")
+    return by_source.agg(*cells) if cells else by_source.agg(F.count(F.lit(1)).alias("_n")).select("source")
+
+
 def table_status(source_tables: DataFrame, names: list[str] | None = None) -> DataFrame:
     """Presence matrix: one row per source, one int column per user table, 1 where held.
 
@@ -52,14 +68,7 @@ def table_status(source_tables: DataFrame, names: list[str] | None = None) -> Da
     """
     if names is None:
         names = user_table_names(source_tables)
-    held = F.when(F.col("table_type") == USER_TABLE, F.lit(1))
-    return (
-        source_tables.withColumn("source", source_name("path"))
-        .groupBy("source")
-        .pivot("table_name", names)
-        .agg(F.max(held))
-        .select("source", *[F.col(f"`{n}`").cast("int").alias(n) for n in names])
-    )
+    return _presence(source_tables, names).toDF("source", *names)
 
 
 def table_status_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,13 +79,16 @@ def source_read_report(source_tables: DataFrame, names: list[str] | None = None)
     """For every source and user table name, whether the source holds that table."""
     if names is None:
         names = user_table_names(source_tables)
-    matrix = table_status(source_tables, names)
+    matrix = _presence(source_tables, names)
     if not names:
-        return matrix.select("source", F.lit(None).cast("string").alias("table_name"),
-                             F.lit(None).cast("string").alias("status")).where(F.lit(False))
-    long = matrix.unpivot("source", names, "table_name", "held")
+        return matrix.select(
+            "source", F.lit(None).cast("string").alias("table_name"), F.lit(None).cast("string").alias("status")
+        ).where(F.lit(False))
+    internal = [f"_t{i}" for i in range(len(names))]
+    long = matrix.unpivot("source", internal, "_col", "held")
+    label = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(internal[i]), F.lit(n))])
     status = F.when(F.col("held") == 1, F.lit("present")).otherwise(F.lit("missing"))
-    return long.select("source", "table_name", status.alias("status"))
+    return long.select("source", label[F.col("_col")].alias("table_name"), status.alias("status"))
 
 
 def source_read_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -546,3 +546,39 @@ SELECT segment_id, CAST(ts AS DATE) AS date,
          FILTER (WHERE direction = 2) AS obs_d2
 FROM s GROUP BY ALL
 """
+
+
+def variant_daily_share(obs: DataFrame, links: DataFrame) -> DataFrame:
+    """Share of each route variant among a segment direction's measurements of each UTC date.
+
+    Counts are taken per (segment, direction, length, date) first and only
+    then labelled with the variant of their length, so the join to the
+    labels never sees individual measurements.
+    """
+    rows = with_segment(
+        intercity_measurements(obs).where(F.col("route_id").isNotNull() & F.col("length_m").isNotNull())
+    )
+    per_day = rows.groupBy(
+        "segment_id", "direction", "route_id", "length_m", utc_date("ts").alias("date")
+    ).agg(F.count(F.lit(1)).alias("c"))
+    counts = per_day.groupBy("segment_id", "direction", "route_id", "length_m").agg(F.sum("c").alias("n"))
+    labels = _labelled_lengths(counts, links).select("segment_id", "direction", "length_m", "variant")
+    per_variant = (
+        per_day.join(labels, ["segment_id", "direction", "length_m"], "left")
+        .groupBy("segment_id", "direction", "date", "variant")
+        .agg(F.sum("c").alias("n"))
+    )
+    day = Window.partitionBy("segment_id", "direction", "date")
+    return per_variant.withColumn("share", F.col("n") / F.sum("n").over(day))
+
+
+def variant_daily_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = Archive(spark, data_dir)
+    return variant_daily_share(a.observations, a.links)
+
+
+VARIANT_DAILY_SHARE_SQL = f"""
+WITH s AS ({VARIANT_SERIES_SQL}),
+c AS (SELECT segment_id, direction, CAST(ts AS DATE) AS date, variant, count(*) AS n FROM s GROUP BY ALL)
+SELECT *, CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY segment_id, direction, date) AS share FROM c
+"""
