@@ -88,3 +88,31 @@ def rank_by_count(counts: DataFrame, key: str, n: str = "n") -> DataFrame:
 def counts_by(df: DataFrame, keys: list[str], n: str = "n") -> DataFrame:
     """Rows per key tuple as ``n``; NULL is a group."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(n))
+
+
+def non_null_columns(df: DataFrame) -> list[str]:
+    """Columns holding at least one value, found with one aggregate of counts.
+
+    Only that single row of counts reaches the driver.
+    """
+    counts = df.agg(*[F.count(F.col(f"`{c}`")).alias(f"_c{i}") for i, c in enumerate(df.columns)]).first()
+    return [c for i, c in enumerate(df.columns) if counts[f"_c{i}"] > 0]
+
+
+def drop_null_columns(df: DataFrame) -> DataFrame:
+    """Drop the columns that are NULL on every row."""
+    keep = non_null_columns(df)
+    return df.select(*[F.col(f"`{c}`") for c in keep])
+
+
+def group_constant(keys: list[str], col: str) -> Column:
+    """The single value ``col`` takes within each group; the query fails if a group has two.
+
+    Use inside ``groupBy(*keys).agg(...)``; ``keys`` only names the groups in
+    the error message.
+    """
+    c = F.col(col)
+    message = F.lit(f"{col} differs within a group of {', '.join(keys)}")
+    return F.when(F.min(c) == F.max(c), F.max(c)).when(F.min(c).isNull(), F.lit(None)).otherwise(
+        F.raise_error(message)
+    )
