@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from routewise.functions.scalars import utc_date
 from routewise.plans.common import output_dir
+from routewise.session import data_path
 from routewise.sources.tables import MEASUREMENT_COLUMNS, OBSERVATIONS
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -55,6 +56,20 @@ def observation_stream(
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, data_dir: str, table: str = "observations") -> DataFrame:
+    """A stream of one archive table stored as ``<data_dir>/<table>.parquet``.
+
+    The table may be a folder of Parquet parts (the stream then picks up
+    every new part written into it) or a single file (the stream then reads
+    the data folder, restricted to that file name).
+    """
+    path = data_path(data_dir, table)
+    p, fs = _fs(spark, path)
+    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+        return observation_stream(spark, path)
+    return observation_stream(spark, data_dir, glob=f"{table}.parquet")
+
+
 def distinct_stream(stream: DataFrame) -> DataFrame:
     """The measurements of a stream of observations, each emitted the first time it is seen."""
     return stream.select(*MEASUREMENT_COLUMNS).dropDuplicates(MEASUREMENT_COLUMNS)
@@ -166,12 +181,12 @@ def _latest_version(spark: SparkSession, table: str, before: int | None) -> str
 def stream_distinct_observations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the observations table of ``data_dir`` into the distinct store."""
     base = output_dir(spark, "stream_distinct", data_dir)
-    stream = observation_stream(spark, data_dir, glob="observations.parquet")
+    stream = table_stream(spark, data_dir)
     return run_distinct_store(spark, stream, f"{base}/store", f"{base}/checkpoint")
 
 
 def stream_daily_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the observations table of ``data_dir`` into the daily coverage table."""
     base = output_dir(spark, "stream_daily_coverage", data_dir)
-    stream = observation_stream(spark, data_dir, glob="observations.parquet")
+    stream = table_stream(spark, data_dir)
     return run_daily_coverage(spark, stream, f"{base}/table", f"{base}/checkpoint")

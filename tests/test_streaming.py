@@ -69,3 +69,18 @@ def test_coverage_equals_batch_counts(spark, small_dir, scratch):
         .agg(F.count(F.lit(1)).alias("n"))
     )
     assert as_bag(got.collect()) == as_bag(want.collect())
+
+
+def test_table_stored_as_a_folder_of_parts(spark, small_dir, scratch):
+    obs = spark.read.schema(OBSERVATIONS).parquet(f"{small_dir}/observations.parquet")
+    obs.repartition(4).write.parquet(f"{scratch}/observations.parquet")
+    stream = distinct_store.table_stream(spark, scratch)
+    got = distinct_store.run_distinct_store(spark, stream, f"{scratch}/store", f"{scratch}/ck")
+    assert as_bag(got.collect()) == as_bag(distinct_measurements(obs).collect())
+
+
+def test_table_stored_as_one_file(spark, small_dir, scratch):
+    stream = distinct_store.table_stream(spark, small_dir)
+    got = distinct_store.run_distinct_store(spark, stream, f"{scratch}/store", f"{scratch}/ck")
+    obs = spark.read.schema(OBSERVATIONS).parquet(f"{small_dir}/observations.parquet")
+    assert got.count() == distinct_measurements(obs).count()
