@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +15,8 @@ def build_session(master: str | None = None, app_name: str = "routewise") -> Spa
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions
     at run time; the session time zone is UTC because every timestamp in the
-    archive is a UTC wall-clock value stored without a zone.
+    archive is a UTC wall-clock value stored without a zone; checkpoint files
+    that no longer back any DataFrame are removed by Spark's cleaner.
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -25,6 +25,7 @@ def build_session(master: str | None = None, app_name: str = "routewise") -> Spa
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     if master:
         builder = builder.master(master)
@@ -63,11 +64,6 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_dir(spark), "routewise", *parts])
 
 
-def fresh_dir(spark: SparkSession, *parts: str) -> str:
-    """A new, unused folder under the work folder, for one run's scratch output."""
-    return job_dir(spark, *parts, uuid.uuid4().hex)
-
-
 def data_path(data_dir: str, table: str) -> str:
     """Path of one archive table inside a folder of Parquet tables."""
     return os.path.join(data_dir, f"{table}.parquet")
