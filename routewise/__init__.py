@@ -1,6 +1,6 @@
 """routewise: Spark jobs for an archive of road travel-time measurements.
 
-The archive holds measurements ("observations") that a survey service took
+The archive holds measurements ("observations") that a polling service took
 along fixed routes, copied across many overlapping source databases, plus
 route metadata, link geometry and calendars.  The package consolidates and
 deduplicates the measurements, audits their coverage, publishes the

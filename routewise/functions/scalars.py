@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 # Route ids above this offset are direction 2 of segment ``route_id - offset``.
 DIRECTION_OFFSET = 200
 
-# Time zone of the survey's wall clock, used where local time is published.
+# Time zone of the polling service's wall clock, used where local time is published.
 LOCAL_ZONE = "Asia/Jerusalem"
 
 # A decimal number as typed in the metadata: optional sign, digits, at most one point.

@@ -470,7 +470,7 @@ SELECT project, CAST(ts AS DATE) AS date, count(*) AS n FROM m GROUP BY ALL
 def local_hour_coverage(obs: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Distinct measurements per project and local hour of day, with each hour's share.
 
-    The stored times are UTC; the survey polled on the local clock.  Comparing
+    The stored times are UTC; the polling ran on the local clock.  Comparing
     this table with :func:`hourly_coverage` shows the offset between the two,
     summer time included.
     """
