@@ -10,6 +10,7 @@ from routewise.sources.exports import read_sources, type_drift, widest_type
 
 
 def test_reads_every_source_and_reports_skips(spark, scratch):
+    # The source exports below are made up for the test.
     root = f"{scratch}/archive"
     spark.createDataFrame([(1, 12, "a")], "route_id bigint, route_name int, origin string").write.parquet(
         f"{root}/A/trips"

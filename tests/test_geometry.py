@@ -20,6 +20,9 @@ from routewise.plans import segments
 from routewise.sources.tables import LINKS, SEGMENT_LAYER
 
 
+# Link lines and layers in this file are made up for the test, unless read from the test tables.
+
+
 def links_df(spark, rows):
     return spark.createDataFrame(rows, LINKS)
 

@@ -13,6 +13,7 @@ from routewise.plans import archive, audit, consolidate
 from routewise.sources.tables import OBSERVATIONS, SOURCE_TABLES
 from tests.reference import as_bag
 
+# The generated observations and the catalog below are made up for the test.
 DAYS = [dt.datetime(2016, 3, 1) + dt.timedelta(hours=7 * i) for i in range(6)]
 
 row = st.tuples(

@@ -8,6 +8,7 @@ from routewise.operators.relational import anti_join, distinct_measurements, ran
 from routewise.plans import audit, consolidate, metadata
 from routewise.sources.tables import OBSERVATIONS
 
+# Every observation, route and catalog row in this file is made up for the test.
 T0 = dt.datetime(2016, 5, 1, 8, 0)
 
 

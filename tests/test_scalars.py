@@ -18,6 +18,9 @@ from routewise.functions.scalars import (
 )
 
 
+# Route ids, coordinates, paths and times in this file are made up for the test.
+
+
 def test_route_decoding(spark):
     df = spark.createDataFrame([(1,), (200,), (201,), (401,), (None,)], "route_id bigint")
     got = [tuple(r) for r in df.select(segment_of("route_id"), direction_of("route_id")).collect()]
