@@ -66,3 +66,24 @@ def test_csv_glob_skips_other_files(spark, scratch):
         fh.write("not,a,part\n")
     back = files.read_csv(spark, f"{scratch}/parts", T.StructType(df.schema.fields), glob="*.csv")
     assert [tuple(r) for r in back.collect()] == [(1, "a")]
+
+
+def test_reads_hand_kept_csv_in_windows_1255(spark, scratch):
+    # A made-up hand-kept attribute table, saved in the Hebrew Windows code page.
+    path = f"{scratch}/manual.csv"
+    with open(path, "w", encoding="cp1255", newline="") as fh:
+        fh.write("segment_id,road,description\r\n1, 4 ,מקטע 1: כפר - תל\r\n2,NA,NA\r\n")
+    schema = T.StructType(
+        [
+            T.StructField("segment_id", T.LongType()),
+            T.StructField("road", T.StringType()),
+            T.StructField("description", T.StringType()),
+        ]
+    )
+    before = spark.conf.get("spark.sql.legacy.javaCharsets", "false")
+    spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+    try:
+        rows = [tuple(r) for r in files.read_csv(spark, path, schema, encoding="windows-1255").collect()]
+    finally:
+        spark.conf.set("spark.sql.legacy.javaCharsets", before)
+    assert rows == [(1, " 4 ", "מקטע 1: כפר - תל"), (2, None, None)]
