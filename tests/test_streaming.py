@@ -84,3 +84,25 @@ def test_table_stored_as_one_file(spark, small_dir, scratch):
     got = distinct_store.run_distinct_store(spark, stream, f"{scratch}/store", f"{scratch}/ck")
     obs = spark.read.schema(OBSERVATIONS).parquet(f"{small_dir}/observations.parquet")
     assert got.count() == distinct_measurements(obs).count()
+
+
+def test_coverage_resumes_after_a_stop(spark, small_dir, scratch):
+    obs = spark.read.schema(OBSERVATIONS).parquet(f"{small_dir}/observations.parquet")
+    paths = split_into_files(spark, obs, f"{scratch}/parts", 4, seed=5)
+    inbox, table, ck = f"{scratch}/inbox", f"{scratch}/table", f"{scratch}/ck"
+    feed(spark, paths, [2, 0], inbox)
+    first = distinct_store.run_daily_coverage(
+        spark, distinct_store.observation_stream(spark, inbox + "/*", files_per_batch=1), table, ck
+    )
+    assert first.count() > 0
+    for i, p in enumerate([3, 1]):
+        spark.read.schema(OBSERVATIONS).parquet(paths[p]).write.parquet(f"{inbox}/late{i}")
+    again = distinct_store.run_daily_coverage(
+        spark, distinct_store.observation_stream(spark, inbox + "/*", files_per_batch=1), table, ck
+    )
+    want = (
+        distinct_measurements(obs)
+        .groupBy("project", F.col("ts").cast("date").alias("date"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    assert as_bag(again.collect()) == as_bag(want.collect())
