@@ -19,7 +19,16 @@ from routewise.sources.tables import MEASUREMENT_COLUMNS
 
 
 def distinct_measurements(obs: DataFrame) -> DataFrame:
-    """The observations without ``id`` and ``source``, each measurement once."""
+    """The observations without ``id`` and ``source``, each measurement once.
+
+    A table that holds exactly the measurement columns is the stored distinct
+    table (what ``dedup_observations`` writes) and is returned as it is:
+    deduplicating it again would shuffle the whole store for nothing.  So
+    every audit of distinct measurements runs either over the raw
+    observations or, far cheaper on a large archive, over the stored table.
+    """
+    if sorted(obs.columns) == sorted(MEASUREMENT_COLUMNS):
+        return obs.select(*MEASUREMENT_COLUMNS)
     return obs.select(*MEASUREMENT_COLUMNS).distinct()
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 from routewise.operators.relational import anti_join, distinct_measurements, rank_by_count, semi_join
 from routewise.plans import audit, consolidate, metadata
 from routewise.sources.tables import OBSERVATIONS
+from tests.reference import as_bag
 
 # Every observation, route and catalog row in this file is made up for the test.
 T0 = dt.datetime(2016, 5, 1, 8, 0)
@@ -120,3 +121,20 @@ def test_orphans_skip_aggregate_sources_and_null_project(spark):
     )
     got = [tuple(r) for r in metadata.orphan_routes(obs, routes).collect()]
     assert got == [("p", 2, "s")]
+
+
+def test_audits_run_over_the_stored_distinct_table(spark, small_dir):
+    from routewise.plans import intercity
+    from routewise.sources.tables import Archive
+
+    a = Archive(spark, small_dir)
+    raw = a.observations
+    stored = consolidate.dedup_observations_job(spark, small_dir)
+    assert sorted(stored.columns) == sorted(c for c in raw.columns if c not in ("id", "source"))
+    plan = distinct_measurements(stored)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan
+    for job in (audit.project_ranking, audit.hourly_coverage, audit.route_speeds, intercity.speed_profile):
+        assert as_bag(job(stored).collect()) == as_bag(job(raw).collect())
+    assert as_bag(intercity.route_variants(stored, a.links).collect()) == as_bag(
+        intercity.route_variants(raw, a.links).collect()
+    )
