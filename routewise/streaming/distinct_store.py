@@ -108,8 +108,11 @@ def run_daily_coverage(spark: SparkSession, stream: DataFrame, table: str, check
     version without the changed keys, plus the changed rows.  Versions are
     folders named by batch id, so a replayed batch rewrites its own version
     from the same previous one, and readers take the newest complete version.
+    Once a version is complete, the older versions written by this same run
+    are removed; versions left by earlier runs are kept.
     """
     use_rocksdb_state(spark)
+    written: list[str] = []
 
     def merge(changed: DataFrame, batch_id: int) -> None:
         session = changed.sparkSession
@@ -121,10 +124,15 @@ def run_daily_coverage(spark: SparkSession, stream: DataFrame, table: str, check
                 rows_out = kept.unionByName(rows)
             else:
                 rows_out = rows
-            rows_out.write.mode("overwrite").parquet(f"{table}/version={batch_id}")
-            _mark_complete(session, f"{table}/version={batch_id}")
+            folder = f"{table}/version={batch_id}"
+            rows_out.write.mode("overwrite").parquet(folder)
+            _mark_complete(session, folder)
         finally:
             rows.unpersist()
+        for old in [w for w in written if w != folder]:
+            p, fs = _fs(session, old)
+            fs.delete(p, True)
+        written[:] = [folder]
 
     query = (
         daily_coverage_stream(stream)

@@ -106,3 +106,17 @@ def test_coverage_resumes_after_a_stop(spark, small_dir, scratch):
         .agg(F.count(F.lit(1)).alias("n"))
     )
     assert as_bag(again.collect()) == as_bag(want.collect())
+
+
+def test_coverage_keeps_one_version_per_run(spark, small_dir, scratch):
+    import os
+
+    obs = spark.read.schema(OBSERVATIONS).parquet(f"{small_dir}/observations.parquet")
+    paths = split_into_files(spark, obs, f"{scratch}/parts", 4, seed=9)
+    inbox, table, ck = f"{scratch}/inbox", f"{scratch}/table", f"{scratch}/ck"
+    feed(spark, paths, [0, 1, 2, 3], inbox)
+    distinct_store.run_daily_coverage(
+        spark, distinct_store.observation_stream(spark, inbox + "/*", files_per_batch=1), table, ck
+    )
+    versions = [d for d in os.listdir(table) if d.startswith("version=")]
+    assert versions == ["version=3"]
