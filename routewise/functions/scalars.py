@@ -82,9 +82,18 @@ def time_of_day(ts: str | Column) -> Column:
     return F.timestamp_diff("MICROSECOND", F.date_trunc("day", t), t) / F.lit(1e6)
 
 
+# Working days as Spark numbers them (Sunday 1 to Saturday 7): Sunday to Thursday.
+WORKING_DAYS = (1, 2, 3, 4, 5)
+
+
+def is_working_day(ts: str | Column, days: tuple[int, ...] = WORKING_DAYS) -> Column:
+    """True when the weekday of ``ts`` is one of ``days`` (Sunday 1 to Saturday 7)."""
+    return F.dayofweek(col(ts)).isin(list(days))
+
+
 def is_sunday_to_thursday(ts: str | Column) -> Column:
-    """True on the Israeli working days; Spark numbers Sunday 1 to Saturday 7."""
-    return F.dayofweek(col(ts)).between(1, 5)
+    """True on the Israeli working days, Sunday to Thursday."""
+    return is_working_day(ts, WORKING_DAYS)
 
 
 def basename(path: str | Column) -> Column:

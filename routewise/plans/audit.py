@@ -96,9 +96,13 @@ def top_projects_job(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP_PROJECTS_SQL = f"SELECT * FROM ({PROJECT_RANKING_SQL}) WHERE rank <= 10"
 
 
-def daily_coverage(obs: DataFrame, k: int = 10) -> DataFrame:
+def daily_coverage(obs: DataFrame, k: int = 10, rank_by_raw: bool = False) -> DataFrame:
     """Distinct measurements per day for each of the ``k`` largest projects.
 
+    The largest projects are those with the most distinct measurements, or
+    with the most raw rows when ``rank_by_raw`` is set (as the first audit,
+    before deduplication, chose them).
+
     The daily counts are computed once and stored (a table of projects times
     days); the ranking is their sum per project, and the top-k filter is a
     null-safe semi join between two reads of that small table.  Storing it
@@ -110,7 +114,10 @@ def daily_coverage(obs: DataFrame, k: int = 10) -> DataFrame:
         .groupBy("project", utc_date("ts").alias("date"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    totals = daily.groupBy("project").agg(F.sum("n").alias("n"))
+    if rank_by_raw:
+        totals = obs.groupBy("project").agg(F.count(F.lit(1)).alias("n"))
+    else:
+        totals = daily.groupBy("project").agg(F.sum("n").alias("n"))
     top = rank_by_count(totals, "project").where(F.col("rank") <= k)
     return semi_join(daily, top, ["project"])
 

@@ -19,7 +19,9 @@ from routewise.functions.scalars import (
     DIRECTION_OFFSET,
     LOCAL_ZONE,
     direction_of,
+    WORKING_DAYS,
     is_sunday_to_thursday,
+    is_working_day,
     segment_of,
     speed_kmh,
     time_of_day,
@@ -58,12 +60,14 @@ def with_segment(df: DataFrame, offset: int = DIRECTION_OFFSET) -> DataFrame:
     )
 
 
-def travel_times(obs: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+def travel_times(
+    obs: DataFrame, zone: str = LOCAL_ZONE, project: str = INTERCITY, offset: int = DIRECTION_OFFSET
+) -> DataFrame:
     """The project's distinct measurements as segment, direction, local time, time, length.
 
     The UTC ``ts`` is kept for ordering the export.
     """
-    return with_segment(intercity_measurements(obs)).select(
+    return with_segment(intercity_measurements(obs, project), offset).select(
         "segment_id",
         "direction",
         to_local("ts", zone).alias("ts_local"),
@@ -104,18 +108,23 @@ def _nominal(links: DataFrame) -> DataFrame:
     )
 
 
-def route_variants(obs: DataFrame, links: DataFrame, eps_fraction: float = EPS_FRACTION) -> DataFrame:
+def route_variants(
+    obs: DataFrame, links: DataFrame, eps_fraction: float = EPS_FRACTION, eps_m: float | None = None
+) -> DataFrame:
     """Path variants of each segment and direction, by clustering distinct lengths.
 
     One row per (segment, direction, length) with its count, the group's
     number of lengths, its share, the nominal length of the link and the
     deviation from it, and the labels of :func:`density_clusters` with a
-    radius of ``eps_fraction`` of the nominal length.
+    radius of ``eps_fraction`` of the nominal length, or a fixed radius of
+    ``eps_m`` metres when given.
     """
-    return _labelled_lengths(_length_counts(obs), links, eps_fraction)
+    return _labelled_lengths(_length_counts(obs), links, eps_fraction, eps_m)
 
 
-def _labelled_lengths(counts: DataFrame, links: DataFrame, eps_fraction: float = EPS_FRACTION) -> DataFrame:
+def _labelled_lengths(
+    counts: DataFrame, links: DataFrame, eps_fraction: float = EPS_FRACTION, eps_m: float | None = None
+) -> DataFrame:
     """Cluster the per-length counts ``(segment_id, direction, route_id, length_m, n, ...)``."""
     group = Window.partitionBy("segment_id", "direction")
     counted = counts.join(_nominal(links), "route_id", "left")
@@ -125,7 +134,9 @@ def _labelled_lengths(counts: DataFrame, links: DataFrame, eps_fraction: float =
             "share": F.col("n") / F.sum("n").over(group),
             "ratio": F.try_divide(F.col("length_m"), F.col("nominal_m")),
             "diff": F.col("length_m") - F.col("nominal_m"),
-            "_eps": F.lit(eps_fraction) * F.col("nominal_m"),
+            "_eps": F.lit(eps_fraction) * F.col("nominal_m")
+            if eps_m is None
+            else F.when(F.col("nominal_m").isNotNull(), F.lit(float(eps_m))),
         }
     )
     labelled = density_clusters(measured, ["segment_id", "direction"], "length_m", "_eps")
@@ -320,9 +331,11 @@ FROM s GROUP BY ALL
 """
 
 
-def _profile_rows(obs: DataFrame) -> DataFrame:
-    """Intercity distinct measurements with a time on a Sunday-to-Thursday UTC date."""
-    return intercity_measurements(obs).where(F.col("ts").isNotNull() & is_sunday_to_thursday("ts"))
+def _profile_rows(
+    obs: DataFrame, project: str = INTERCITY, days: tuple[int, ...] = WORKING_DAYS
+) -> DataFrame:
+    """Distinct measurements of the project with a time on a working day (UTC date)."""
+    return intercity_measurements(obs, project).where(F.col("ts").isNotNull() & is_working_day("ts", days))
 
 
 def _profile_sums(rows: DataFrame, keys: list) -> DataFrame:
@@ -337,12 +350,15 @@ def _hour_weekday() -> list:
     return [F.hour("ts").cast("int").alias("hour"), F.dayofweek("ts").cast("int").alias("weekday")]
 
 
-def speed_profile(obs: DataFrame) -> DataFrame:
+def speed_profile(
+    obs: DataFrame, project: str = INTERCITY, days: tuple[int, ...] = WORKING_DAYS
+) -> DataFrame:
     """Travel time, length and speed per route, UTC hour and weekday on ordinary working days.
 
-    The day filter is the day type stored with each measurement.
+    The day filter is the day type stored with each measurement; ``days``
+    are the working weekdays (Sunday 1 to Saturday 7).
     """
-    rows = _profile_rows(obs).where(F.col("day_type") == ORDINARY_DAY)
+    rows = _profile_rows(obs, project, days).where(F.col("day_type") == ORDINARY_DAY)
     sums = _profile_sums(rows, ["route_id", *_hour_weekday()])
     return sums.withColumn("speed_kmh", speed_kmh("length_m_sum", "time_s_sum"))
 

@@ -266,19 +266,22 @@ def orphan_routes(
     routes: DataFrame,
     skip_projects: list[str] = ORPHAN_SKIP_PROJECTS,
     skip_sources: list[str] = AGGREGATE_SOURCES,
+    keep_null_project: bool = False,
 ) -> DataFrame:
     """Routes a source measured that the same source's plain trips table does not describe.
 
-    Rows of the skipped projects, of a NULL project and of the aggregate
-    sources are dropped first, so they never reach the shuffle.
+    Rows of the skipped projects and of the aggregate sources are dropped
+    first, so they never reach the shuffle.  Rows without a project are
+    dropped too, unless ``keep_null_project`` is set.
     """
     keys = ["project", "route_id", "source"]
+    project_ok = ~F.col("project").isin(skip_projects)
+    if keep_null_project:
+        project_ok = F.col("project").isNull() | project_ok
+    else:
+        project_ok = F.col("project").isNotNull() & project_ok
     measured = (
-        obs.where(
-            F.col("project").isNotNull()
-            & ~F.col("project").isin(skip_projects)
-            & ~F.col("source").isin(skip_sources)
-        )
+        obs.where(project_ok & ~F.col("source").isin(skip_sources))
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_n"))
         .select(*keys)

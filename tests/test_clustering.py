@@ -85,3 +85,20 @@ def test_matches_textbook_dbscan(spark, seed):
         assert [c for c, _, _ in got[g]] == clusters
         assert [v for _, v, _ in got[g]] == variants
         assert {n for *_, n in got[g]} == {max(variants)}
+
+
+def test_fixed_radius_overrides_the_nominal_fraction(spark):
+    from routewise.plans import intercity
+    from routewise.sources.tables import LINKS, OBSERVATIONS
+    import datetime as dt
+
+    t = dt.datetime(2017, 3, 1, 7)
+    # Made-up intercity measurements on one route, lengths 40 m and 60 m apart.
+    lengths = [10000, 10040, 10100]
+    obs = spark.createDataFrame(
+        [(i, "intercity", 5, t, 600, n, 1, "OK", "s") for i, n in enumerate(lengths)], OBSERVATIONS
+    )
+    links = spark.createDataFrame([(5, 10.0, None, "dir1")], LINKS)
+    wide = [r.cluster for r in intercity.route_variants(obs, links).orderBy("length_m").collect()]
+    fixed = [r.cluster for r in intercity.route_variants(obs, links, eps_m=50).orderBy("length_m").collect()]
+    assert wide == [1, 1, 1] and fixed == [1, 1, 0]

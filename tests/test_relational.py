@@ -138,3 +138,22 @@ def test_audits_run_over_the_stored_distinct_table(spark, small_dir):
     assert as_bag(intercity.route_variants(stored, a.links).collect()) == as_bag(
         intercity.route_variants(raw, a.links).collect()
     )
+
+
+def test_orphans_can_keep_rows_without_project(spark):
+    from routewise.sources.tables import ROUTES
+
+    obs = obs_rows(spark, [(1, None, 2, T0, 1, 1, 1, "OK", "s"), (2, "p", 2, T0, 1, 1, 1, "OK", "s")])
+    routes = spark.createDataFrame([("trips", "p", None, 2, "r", None, None, "s")], ROUTES)
+    got = [tuple(r) for r in metadata.orphan_routes(obs, routes, keep_null_project=True).collect()]
+    assert got == [(None, 2, "s")]
+
+
+def test_daily_coverage_can_rank_by_raw_rows(spark):
+    days = [dt.datetime(2020, 1, 1, h) for h in range(3)]
+    rows = [(i, "many_copies", 1, days[0], 1, 1, 1, "OK", f"s{i}") for i in range(5)]
+    rows += [(10 + i, "many_days", 1, d, 1, 1, 1, "OK", "s") for i, d in enumerate(days)]
+    obs = obs_rows(spark, rows)
+    by_distinct = {r.project for r in audit.daily_coverage(obs, k=1).collect()}
+    by_raw = {r.project for r in audit.daily_coverage(obs, k=1, rank_by_raw=True).collect()}
+    assert by_distinct == {"many_days"} and by_raw == {"many_copies"}
