@@ -102,3 +102,25 @@ def test_fixed_radius_overrides_the_nominal_fraction(spark):
     wide = [r.cluster for r in intercity.route_variants(obs, links).orderBy("length_m").collect()]
     fixed = [r.cluster for r in intercity.route_variants(obs, links, eps_m=50).orderBy("length_m").collect()]
     assert wide == [1, 1, 1] and fixed == [1, 1, 0]
+
+
+def test_variants_are_one_to_k_on_the_odd_tables(spark, odd_dir):
+    from collections import defaultdict
+
+    from routewise.plans import intercity
+    from routewise.sources.tables import Archive
+
+    a = Archive(spark, odd_dir)
+    rows = intercity.route_variants(a.observations, a.links).collect()
+    groups = defaultdict(list)
+    for r in rows:
+        groups[(r.segment_id, r.direction)].append(r)
+    assert groups
+    for members in groups.values():
+        if members[0].nominal_m is None:
+            assert all(r.variant is None and r.cluster is None for r in members)
+            continue
+        k = members[0].n_variants
+        assert sorted({r.variant for r in members}) == list(range(1, k + 1))
+        assert abs(sum(r.share for r in members) - 1.0) < 1e-9
+        assert all(r.n_lengths == len(members) for r in members)
