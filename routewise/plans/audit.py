@@ -190,13 +190,20 @@ FROM l WHERE date - prev > 1
 
 
 def project_spans(obs: DataFrame) -> DataFrame:
-    """First and last day, active days and distinct measurements of each project."""
-    copies = measurement_copies(obs).withColumn("date", utc_date("ts"))
-    return copies.groupBy("project").agg(
+    """First and last day, active days and distinct measurements of each project.
+
+    Measurements are counted per (project, date) first, so the number of
+    active days is a plain count over that small table rather than a
+    distinct count that would expand the per-measurement rows.
+    """
+    per_day = distinct_measurements(obs).groupBy("project", utc_date("ts").alias("date")).agg(
+        F.count(F.lit(1)).alias("c")
+    )
+    return per_day.groupBy("project").agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
-        F.count_distinct("date").alias("active_days"),
-        F.count(F.lit(1)).alias("n"),
+        F.count("date").alias("active_days"),
+        F.sum("c").alias("n"),
     )
 
 
@@ -295,14 +302,28 @@ SELECT r.source, r.n, s.n_distinct FROM r JOIN s USING (source)
 
 
 def source_spans(obs: DataFrame) -> DataFrame:
-    """Time range, projects, raw rows and distinct measurements of each source."""
-    copies = measurement_copies(obs, "source")
-    return copies.groupBy("source").agg(
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.count_distinct("project").alias("n_projects"),
-        F.sum("copies").alias("n"),
-        F.count(F.lit(1)).alias("n_distinct"),
+    """Time range, projects, raw rows and distinct measurements of each source.
+
+    One grouping by (source, measurement) gives raw and distinct counts; it is
+    then reduced per (source, project), so counting a source's projects is a
+    plain count over that small table, not a distinct count over measurements.
+    """
+    per_project = (
+        measurement_copies(obs, "source")
+        .groupBy("source", "project")
+        .agg(
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.sum("copies").alias("n"),
+            F.count(F.lit(1)).alias("n_distinct"),
+        )
+    )
+    return per_project.groupBy("source").agg(
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.count("project").alias("n_projects"),
+        F.sum("n").alias("n"),
+        F.sum("n_distinct").alias("n_distinct"),
     )
 
 
