@@ -222,3 +222,20 @@ def test_points_of_invalid_line_are_null(spark):
     got = [r[0] for r in df.select(linestring_points("w")).collect()]
     assert [(p.x, p.y) for p in got[0]] == [(1.0, 2.0), (3.0, 4.0)]
     assert got[1] is None
+
+
+def test_direction_asymmetry_matches_brute_force_on_the_links(spark, small_dir):
+    from routewise.functions.geometry import to_israeli_grid
+    from routewise.sources.tables import Archive
+
+    links = Archive(spark, small_dir).links
+    grid = {
+        r.link_id: [(p.x, p.y) for p in r.g]
+        for r in segments.valid_lines(links).select("link_id", to_israeli_grid("points").alias("g")).collect()
+    }
+    got = {r.link_id: r.dist_m for r in segments.direction_asymmetry(links).collect()}
+    want = {s: brute_force_unshared(grid[s], grid[s + 200]) for s in grid if s <= 200 and s + 200 in grid}
+    assert set(got) == set(want)
+    assert any(v > 0 for v in want.values()) and any(v == 0 for v in want.values())
+    for s, w in want.items():
+        assert abs(got[s] - w) <= max(1e-3 * w, 0.01), (s, got[s], w)
