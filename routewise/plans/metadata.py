@@ -377,7 +377,13 @@ def _normal_form(c: str) -> F.Column:
 
 
 def project_name_mismatches(obs: DataFrame, routes: DataFrame) -> DataFrame:
-    """Metadata project names that match a measured project only after trimming and lower-casing."""
+    """Metadata project names that match a measured project only after trimming and lower-casing.
+
+    The normal form is computed on the distinct project names, after the
+    aggregation.  The join on it is written null-safe so that the optimizer
+    infers no filter on the normal form, which it would push below the
+    aggregation and evaluate on every raw row.
+    """
     meta = (
         routes.where(F.col("project").isNotNull())
         .groupBy(F.col("project").alias("meta_project"))
@@ -391,7 +397,7 @@ def project_name_mismatches(obs: DataFrame, routes: DataFrame) -> DataFrame:
         .withColumn("_norm", _normal_form("obs_project"))
     )
     return (
-        meta.join(measured, "_norm")
+        meta.join(measured, meta["_norm"].eqNullSafe(measured["_norm"]))
         .where(F.col("meta_project") != F.col("obs_project"))
         .select("meta_project", "obs_project", "n_meta_rows")
     )
