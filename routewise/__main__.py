@@ -35,6 +35,9 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
     result = jobs[args.job](spark, args.data_dir)
     if args.format == "csv":
+        nested = [f.name for f in result.schema.fields if f.dataType.typeName() in ("array", "struct", "map")]
+        if nested:
+            parser.error(f"{args.job} has nested columns ({', '.join(nested)}); write it as parquet")
         files.write_csv(result, args.out_dir)
     else:
         files.write_table(result, args.out_dir)

@@ -15,3 +15,10 @@ def test_runs_a_job(spark, small_dir, scratch):
     out = f"{scratch}/ranking"
     assert main(["project_ranking", small_dir, out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_nested_output_is_refused_as_csv(small_dir, scratch):
+    import pytest
+
+    with pytest.raises(SystemExit):
+        main(["segment_series_daily", small_dir, f"{scratch}/nested", "--format", "csv"])
