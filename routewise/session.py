@@ -41,8 +41,9 @@ def work_dir(spark: SparkSession) -> str:
 
     It is the cluster's ``spark.checkpoint.dir``.  Only when that setting is
     missing and the session runs in local mode does this create a private
-    temporary folder (and record it in the session); on a cluster a missing
-    setting is an error, since a machine-local folder would not be shared.
+    temporary folder (and make it the context's checkpoint folder); on a
+    cluster a missing setting is an error, since a machine-local folder would
+    not be shared.
     """
     configured = spark.conf.get(WORK_DIR_CONF, None)
     if not configured:
@@ -52,8 +53,10 @@ def work_dir(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"set {WORK_DIR_CONF} to a folder shared by the whole cluster"
             )
-        configured = tempfile.mkdtemp(prefix="routewise-")
-        spark.conf.set(WORK_DIR_CONF, configured)
+        # The setting is fixed once the context starts, so a local session
+        # without it gets a private folder as the context's checkpoint folder.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="routewise-"))
+        configured = spark.sparkContext.getCheckpointDir()
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
