@@ -418,6 +418,84 @@ SELECT *, CASE WHEN time_s_sum <> 0 THEN CAST(3.6 AS DOUBLE) * length_m_sum / ti
 """
 
 
+# A length is an outlier when it is more than this factor above or below the
+# median length of its route.
+OUTLIER_FACTOR = 2.0
+
+# Routes with fewer measured lengths than this have no reliable median.
+OUTLIER_MIN_MEASUREMENTS = 10
+
+
+def route_median_lengths(obs: DataFrame) -> DataFrame:
+    """Per (project, route_id): the number of measured lengths and their exact lower median.
+
+    The median is the smallest length whose running count reaches half the
+    route's measurements.  The running count is a window over the route's
+    distinct length values with their counts, never over the measurements, so
+    a route's window holds as many rows as it has different lengths however
+    often each was measured, and a route with a large share of all rows never
+    sits whole in one task.
+    """
+    valid = distinct_measurements(obs).where(
+        F.col("project").isNotNull() & F.col("route_id").isNotNull() & (F.col("length_m") > 0)
+    )
+    per_length = valid.groupBy("project", "route_id", "length_m").agg(F.count(F.lit(1)).alias("k"))
+    route = Window.partitionBy("project", "route_id")
+    running = per_length.withColumns(
+        {
+            "_cum": F.sum("k").over(route.orderBy("length_m").rowsBetween(Window.unboundedPreceding, 0)),
+            "_n": F.sum("k").over(route),
+        }
+    )
+    return running.groupBy("project", "route_id").agg(
+        F.max("_n").alias("n_route"),
+        F.min(F.when(2 * F.col("_cum") >= F.col("_n"), F.col("length_m"))).alias("median_m"),
+    )
+
+
+def length_outliers(
+    obs: DataFrame,
+    factor: float = OUTLIER_FACTOR,
+    min_measurements: int = OUTLIER_MIN_MEASUREMENTS,
+) -> DataFrame:
+    """Distinct measurements whose length is far from the usual length of their route.
+
+    A length is far when it is more than ``factor`` times the route's median
+    length or less than the median divided by ``factor``; routes with fewer
+    than ``min_measurements`` measured lengths are not judged.  These rows are
+    usually a detour the routing service chose or a length recorded for the
+    wrong route.  The medians form a table of one row per route, which the
+    adaptive planner can broadcast to the measurements.
+    """
+    medians = route_median_lengths(obs).where(F.col("n_route") >= min_measurements)
+    rows = distinct_measurements(obs).where(
+        F.col("project").isNotNull() & F.col("route_id").isNotNull() & (F.col("length_m") > 0)
+    )
+    ratio = F.col("length_m") / F.col("median_m")
+    return (
+        rows.join(medians, ["project", "route_id"])
+        .withColumn("ratio", ratio)
+        .where((F.col("ratio") > factor) | (F.col("ratio") < 1.0 / factor))
+        .select(*MEASUREMENT_COLUMNS, "median_m", "n_route", "ratio")
+    )
+
+
+def length_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return length_outliers(Archive(spark, data_dir).observations)
+
+
+LENGTH_OUTLIERS_SQL = f"""
+WITH {DISTINCT_MEASUREMENTS_CTE},
+v AS (SELECT * FROM m WHERE project IS NOT NULL AND route_id IS NOT NULL AND length_m > 0),
+r AS (SELECT project, route_id, count(*) AS n_route, quantile_disc(length_m, 0.5) AS median_m FROM v GROUP BY ALL)
+SELECT v.project, v.route_id, v.ts, v.time_s, v.length_m, v.day_type, v.status, r.median_m, r.n_route,
+       CAST(v.length_m AS DOUBLE) / r.median_m AS ratio
+FROM v JOIN r ON v.project = r.project AND v.route_id = r.route_id
+WHERE r.n_route >= {OUTLIER_MIN_MEASUREMENTS}
+  AND (CAST(v.length_m AS DOUBLE) / r.median_m > {OUTLIER_FACTOR} OR CAST(v.length_m AS DOUBLE) / r.median_m < 1.0 / {OUTLIER_FACTOR})
+"""
+
+
 def approx_distinct_per_project(obs: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct measurements per project, in one pass with no shuffle of rows.
 
