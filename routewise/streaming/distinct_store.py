@@ -28,6 +28,12 @@ STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 DEFAULT_PROVIDER = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
+# Files read per micro-batch.  Streaming deduplication cannot combine copies
+# before its shuffle, so a batch's size bounds what one task receives for one
+# measurement; a first run over a large table proceeds in many bounded batches
+# instead of one, and the state carries every batch's keys to the next.
+FILES_PER_BATCH = 512
+
 MEASUREMENTS = T.StructType([f for f in OBSERVATIONS.fields if f.name in MEASUREMENT_COLUMNS])
 COVERAGE = T.StructType(
     [
@@ -56,18 +62,24 @@ def observation_stream(
     return reader.parquet(folder)
 
 
-def table_stream(spark: SparkSession, data_dir: str, table: str = "observations") -> DataFrame:
+def table_stream(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "observations",
+    files_per_batch: int | None = FILES_PER_BATCH,
+) -> DataFrame:
     """A stream of one archive table stored as ``<data_dir>/<table>.parquet``.
 
     The table may be a folder of Parquet parts (the stream then picks up
-    every new part written into it) or a single file (the stream then reads
-    the data folder, restricted to that file name).
+    every new part written into it, at most ``files_per_batch`` per
+    micro-batch) or a single file (the stream then reads the data folder,
+    restricted to that file name).
     """
     path = data_path(data_dir, table)
     p, fs = _fs(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isDirectory():
-        return observation_stream(spark, path)
-    return observation_stream(spark, data_dir, glob=f"{table}.parquet")
+        return observation_stream(spark, path, files_per_batch=files_per_batch)
+    return observation_stream(spark, data_dir, glob=f"{table}.parquet", files_per_batch=files_per_batch)
 
 
 def distinct_stream(stream: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 from pyspark.sql import functions as F
@@ -79,6 +80,16 @@ def test_table_stored_as_a_folder_of_parts(spark, small_dir, scratch):
     assert as_bag(got.collect()) == as_bag(distinct_measurements(obs).collect())
 
 
+def test_folder_read_in_bounded_batches_gives_the_same_store(spark, small_dir, scratch):
+    obs = spark.read.schema(OBSERVATIONS).parquet(f"{small_dir}/observations.parquet")
+    obs.repartition(6).write.parquet(f"{scratch}/observations.parquet")
+    stream = distinct_store.table_stream(spark, scratch, files_per_batch=2)
+    got = distinct_store.run_distinct_store(spark, stream, f"{scratch}/store", f"{scratch}/ck")
+    assert as_bag(got.collect()) == as_bag(distinct_measurements(obs).collect())
+    batches = [f for f in os.listdir(f"{scratch}/ck/commits") if f.isdigit()]
+    assert len(batches) == 3
+
+
 def test_table_stored_as_one_file(spark, small_dir, scratch):
     stream = distinct_store.table_stream(spark, small_dir)
     got = distinct_store.run_distinct_store(spark, stream, f"{scratch}/store", f"{scratch}/ck")
