@@ -505,8 +505,16 @@ def approx_distinct_per_project(obs: DataFrame, lg_config_k: int = 14) -> DataFr
     shuffled.  While a sketch holds few items it keeps them as a list of
     coupons, which makes small counts exact except for a coupon collision
     (odds about 1 in 10,000 at 100 items).
+
+    Spark's hash skips NULL arguments, so ``(5, NULL)`` and ``(NULL, 5)`` in
+    two neighbouring columns of one type would hash alike; a bit mask of the
+    NULL columns goes into the hash to keep such measurements apart.
     """
-    h = F.xxhash64(*MEASUREMENT_COLUMNS)
+    null_mask = sum(
+        (F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, c in enumerate(MEASUREMENT_COLUMNS)),
+        F.lit(0),
+    )
+    h = F.xxhash64(*MEASUREMENT_COLUMNS, null_mask)
     return obs.groupBy("project").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(h, lg_config_k)).alias("n_est"),
         F.count(F.lit(1)).alias("n_raw"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections import defaultdict
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from routewise.operators.relational import distinct_measurements
 from routewise.plans import audit
-from routewise.sources.tables import Archive
+from routewise.sources.tables import OBSERVATIONS, Archive
 
 
 def test_distinct_estimates_within_bounds(spark, odd_dir):
@@ -88,3 +89,15 @@ def test_shares_sum_to_one(spark, odd_dir):
             for r in df.collect():
                 totals[r[key]] += r.share
             assert all(math.isclose(v, 1.0, rel_tol=1e-9) for v in totals.values())
+
+
+def test_distinct_estimate_keeps_values_in_swapped_null_columns_apart(spark):
+    # Made-up rows: the same value sits in time_s in one and in length_m in the other.
+    t = dt.datetime(2016, 5, 1, 8, 0)
+    rows = [
+        (1, "p", 3, t, 5, None, 1, "OK", "a"),
+        (2, "p", 3, t, None, 5, 1, "OK", "a"),
+        (3, "p", 3, t, None, 5, 1, "OK", "b"),
+    ]
+    got = audit.approx_distinct_per_project(spark.createDataFrame(rows, OBSERVATIONS)).collect()
+    assert [(r.project, r.n_est, r.n_raw) for r in got] == [("p", 2, 3)]
