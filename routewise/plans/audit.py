@@ -496,6 +496,59 @@ WHERE r.n_route >= {OUTLIER_MIN_MEASUREMENTS}
 """
 
 
+# API statuses of the polling service: a route found, no route, quota exhausted.
+STATUS_OK = "OK"
+STATUS_ZERO_RESULTS = "ZERO_RESULTS"
+STATUS_OVER_QUERY_LIMIT = "OVER_QUERY_LIMIT"
+
+
+def failed_calls_daily(obs: DataFrame) -> DataFrame:
+    """Per project and UTC date, distinct measurements by API status and the share of failed calls.
+
+    A failed call is one with a status other than ``OK``; measurements with
+    no status are counted in ``n`` and ``n_no_status`` but left out of the
+    share.  Bursts of ``OVER_QUERY_LIMIT`` mark days when the service's quota
+    ran out, ``ZERO_RESULTS`` routes it could not find.  The table has one row
+    per project and measured day, whatever the number of measurements.
+    """
+    status = F.col("status")
+    rows = distinct_measurements(obs).where(F.col("ts").isNotNull())
+
+    def count_where(cond: F.Column) -> F.Column:
+        return F.count(F.when(cond, F.lit(1)))
+
+    counts = rows.groupBy("project", utc_date("ts").alias("date")).agg(
+        F.count(F.lit(1)).alias("n"),
+        count_where(status == STATUS_OK).alias("n_ok"),
+        count_where(status == STATUS_ZERO_RESULTS).alias("n_zero_results"),
+        count_where(status == STATUS_OVER_QUERY_LIMIT).alias("n_over_query_limit"),
+        count_where(status.isNull()).alias("n_no_status"),
+    )
+    with_status = F.col("n") - F.col("n_no_status")
+    failed = with_status - F.col("n_ok")
+    return counts.withColumn(
+        "failed_share", F.when(with_status > 0, failed.cast("double") / with_status)
+    )
+
+
+def failed_calls_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return failed_calls_daily(Archive(spark, data_dir).observations)
+
+
+FAILED_CALLS_DAILY_SQL = f"""
+WITH {DISTINCT_MEASUREMENTS_CTE},
+c AS (SELECT project, CAST(ts AS DATE) AS date, count(*) AS n,
+             count(*) FILTER (WHERE status = '{STATUS_OK}') AS n_ok,
+             count(*) FILTER (WHERE status = '{STATUS_ZERO_RESULTS}') AS n_zero_results,
+             count(*) FILTER (WHERE status = '{STATUS_OVER_QUERY_LIMIT}') AS n_over_query_limit,
+             count(*) FILTER (WHERE status IS NULL) AS n_no_status
+      FROM m WHERE ts IS NOT NULL GROUP BY ALL)
+SELECT *, CASE WHEN n - n_no_status > 0 THEN CAST(n - n_no_status - n_ok AS DOUBLE) / (n - n_no_status) END
+          AS failed_share
+FROM c
+"""
+
+
 def approx_distinct_per_project(obs: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct measurements per project, in one pass with no shuffle of rows.
 

@@ -157,3 +157,23 @@ def test_daily_coverage_can_rank_by_raw_rows(spark):
     by_distinct = {r.project for r in audit.daily_coverage(obs, k=1).collect()}
     by_raw = {r.project for r in audit.daily_coverage(obs, k=1, rank_by_raw=True).collect()}
     assert by_distinct == {"many_days"} and by_raw == {"many_copies"}
+
+
+def test_failed_calls_by_status_with_unknown_and_missing_statuses(spark):
+    day2 = T0 + dt.timedelta(days=1)
+    rows = [
+        (1, "p", 3, T0, 100, 2000, 1, "OK", "a"),
+        (2, "p", 3, T0, 100, 2000, 1, "OK", "a_Backup"),
+        (3, "p", 3, T0 + dt.timedelta(minutes=5), None, None, 1, "OVER_QUERY_LIMIT", "a"),
+        (4, "p", 3, T0 + dt.timedelta(minutes=10), None, None, 1, "UNKNOWN_ERROR", "a"),
+        (5, "p", 3, T0 + dt.timedelta(minutes=15), None, None, 1, None, "a"),
+        (6, "p", 3, day2, None, None, 1, None, "a"),
+        (7, None, 3, T0, None, None, 1, "ZERO_RESULTS", "a"),
+        (8, "p", 3, None, 100, 2000, 1, "OK", "a"),
+    ]
+    got = {(r.project, r.date): tuple(r)[2:] for r in audit.failed_calls_daily(obs_rows(spark, rows)).collect()}
+    assert got == {
+        ("p", T0.date()): (4, 1, 0, 1, 1, 2 / 3),
+        ("p", day2.date()): (1, 0, 0, 0, 1, None),
+        (None, T0.date()): (1, 0, 1, 0, 0, 1.0),
+    }
