@@ -569,14 +569,18 @@ def variant_daily_share(obs: DataFrame, links: DataFrame) -> DataFrame:
 
     Counts are taken per (segment, direction, length, date) first and only
     then labelled with the variant of their length, so the join to the
-    labels never sees individual measurements.
+    labels never sees individual measurements.  Those daily counts feed both
+    the labels and the shares, so they are stored once (a table of lengths
+    times days) and the observations are scanned a single time.
     """
     rows = with_segment(
         intercity_measurements(obs).where(F.col("route_id").isNotNull() & F.col("length_m").isNotNull())
     )
-    per_day = rows.groupBy(
-        "segment_id", "direction", "route_id", "length_m", utc_date("ts").alias("date")
-    ).agg(F.count(F.lit(1)).alias("c"))
+    per_day = materialize(
+        rows.groupBy("segment_id", "direction", "route_id", "length_m", utc_date("ts").alias("date")).agg(
+            F.count(F.lit(1)).alias("c")
+        )
+    )
     counts = per_day.groupBy("segment_id", "direction", "route_id", "length_m").agg(F.sum("c").alias("n"))
     labels = _labelled_lengths(counts, links).select("segment_id", "direction", "length_m", "variant")
     per_variant = (
