@@ -38,9 +38,9 @@ def main(argv: list[str] | None = None) -> int:
         nested = [f.name for f in result.schema.fields if f.dataType.typeName() in ("array", "struct", "map")]
         if nested:
             parser.error(f"{args.job} has nested columns ({', '.join(nested)}); write it as parquet")
-        files.write_csv(result, args.out_dir)
+        files.write_csv(result, args.out_dir, mode="errorifexists")
     else:
-        files.write_table(result, args.out_dir)
+        files.write_table(result, args.out_dir, mode="errorifexists")
     return 0
 
 

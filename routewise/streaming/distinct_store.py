@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from routewise.functions.scalars import utc_date
-from routewise.plans.common import output_dir
+from routewise.plans.common import state_dir
 from routewise.session import data_path
 from routewise.sources.tables import MEASUREMENT_COLUMNS, OBSERVATIONS
 
@@ -200,13 +200,13 @@ def _latest_version(spark: SparkSession, table: str, before: int | None) -> str
 
 def stream_distinct_observations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the observations table of ``data_dir`` into the distinct store."""
-    base = output_dir(spark, "stream_distinct", data_dir)
+    base = state_dir(spark, "stream_distinct", data_dir)
     stream = table_stream(spark, data_dir)
     return run_distinct_store(spark, stream, f"{base}/store", f"{base}/checkpoint")
 
 
 def stream_daily_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the observations table of ``data_dir`` into the daily coverage table."""
-    base = output_dir(spark, "stream_daily_coverage", data_dir)
+    base = state_dir(spark, "stream_daily_coverage", data_dir)
     stream = table_stream(spark, data_dir)
     return run_daily_coverage(spark, stream, f"{base}/table", f"{base}/checkpoint")
