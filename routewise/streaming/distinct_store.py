@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from routewise.functions.scalars import utc_date
-from routewise.plans.common import state_dir
+from routewise.plans.common import run_id, state_dir
 from routewise.session import data_path
 from routewise.sources.tables import MEASUREMENT_COLUMNS, OBSERVATIONS
 
@@ -118,10 +118,11 @@ def run_daily_coverage(spark: SparkSession, stream: DataFrame, table: str, check
     The streaming aggregate emits only the groups a batch changed (update
     mode).  Each batch writes a new version of the table: the previous
     version without the changed keys, plus the changed rows.  Versions are
-    folders named by batch id, so a replayed batch rewrites its own version
-    from the same previous one, and readers take the newest complete version.
-    Once a version is complete, the older versions written by this same run
-    are removed; versions left by earlier runs are kept.
+    folders named by batch id, with one sub-folder per run, so a batch
+    replayed after a stop writes its version again from the same previous one
+    without touching what the stopped run left, and readers take the newest
+    complete version.  Once a version is complete, the older versions written
+    by this same run are removed; versions left by earlier runs are kept.
     """
     use_rocksdb_state(spark)
     written: list[str] = []
@@ -136,7 +137,7 @@ def run_daily_coverage(spark: SparkSession, stream: DataFrame, table: str, check
                 rows_out = kept.unionByName(rows)
             else:
                 rows_out = rows
-            folder = f"{table}/version={batch_id}"
+            folder = f"{table}/version={batch_id}/run={run_id(session)}"
             rows_out.write.mode("overwrite").parquet(folder)
             _mark_complete(session, folder)
         finally:
@@ -144,6 +145,11 @@ def run_daily_coverage(spark: SparkSession, stream: DataFrame, table: str, check
         for old in [w for w in written if w != folder]:
             p, fs = _fs(session, old)
             fs.delete(p, True)
+            # The batch's version folder goes too once nothing is left in it;
+            # a folder still holding another run's version is kept.
+            parent = p.getParent()
+            if fs.exists(parent) and len(fs.listStatus(parent)) == 0:
+                fs.delete(parent, False)
         written[:] = [folder]
 
     query = (
@@ -179,23 +185,27 @@ def _mark_complete(spark: SparkSession, folder: str) -> None:
 
 
 def _latest_version(spark: SparkSession, table: str, before: int | None) -> str | None:
+    """The folder of the newest complete version of the table (below batch ``before`` if given)."""
     root, fs = _fs(spark, table)
     if not fs.exists(root):
         return None
-    best = None
+    best: tuple[int, str] | None = None
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if not name.startswith("version="):
+        if not name.startswith("version=") or not status.isDirectory():
             continue
         v = int(name.split("=", 1)[1])
-        if before is not None and v >= before:
+        if (before is not None and v >= before) or (best is not None and v <= best[0]):
             continue
-        done, _ = _fs(spark, f"{table}/{name}/_VERSION_COMPLETE")
-        if not fs.exists(done):
-            continue
-        if best is None or v > best:
-            best = v
-    return None if best is None else f"{table}/version={best}"
+        runs = sorted(
+            r.getPath().getName()
+            for r in fs.listStatus(status.getPath())
+            if r.getPath().getName().startswith("run=")
+            and fs.exists(_fs(spark, f"{table}/{name}/{r.getPath().getName()}/_VERSION_COMPLETE")[0])
+        )
+        if runs:
+            best = (v, f"{table}/{name}/{runs[0]}")
+    return None if best is None else best[1]
 
 
 def stream_distinct_observations_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,6 +217,6 @@ def stream_distinct_observations_job(spark: SparkSession, data_dir: str) -> Data
 
 def stream_daily_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the observations table of ``data_dir`` into the daily coverage table."""
-    base = state_dir(spark, "stream_daily_coverage", data_dir)
+    base = state_dir(spark, "daily_coverage_stream", data_dir)
     stream = table_stream(spark, data_dir)
     return run_daily_coverage(spark, stream, f"{base}/table", f"{base}/checkpoint")
