@@ -462,7 +462,7 @@ def length_outliers(
 
     A length is far when it is more than ``factor`` times the route's median
     length or less than the median divided by ``factor``; routes with fewer
-    than ``min_measurements`` measured lengths are not judged.  These rows are
+    than ``min_measurements`` measured lengths are skipped.  These rows are
     usually a detour the routing service chose or a length recorded for the
     wrong route.  The medians form a table of one row per route, which the
     adaptive planner can broadcast to the measurements.

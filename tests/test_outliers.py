@@ -56,7 +56,7 @@ def awkward_rows():
     # The same measurement copied into a backup source counts once.
     add("p", 1, 11, 5000, source="a_Backup")
     add("p", 1, 11, 5000, source="a_Backup")
-    # Route p/2: too few measurements to judge.
+    # Route p/2: too few measurements for a reliable median.
     for k, length in enumerate([100, 100, 9000]):
         add("p", 2, k, length)
     # Keys or lengths that take no part: NULL project, NULL route, zero and NULL length.
