@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
+from pyspark.errors import AnalysisException
+
 from routewise.__main__ import main
 from routewise.jobs import catalogue
 
@@ -18,7 +23,16 @@ def test_runs_a_job(spark, small_dir, scratch):
 
 
 def test_nested_output_is_refused_as_csv(small_dir, scratch):
-    import pytest
-
     with pytest.raises(SystemExit):
         main(["segment_series_daily", small_dir, f"{scratch}/nested", "--format", "csv"])
+
+
+def test_an_existing_output_folder_is_left_alone(small_dir, scratch):
+    out = f"{scratch}/taken"
+    os.makedirs(out)
+    kept = f"{out}/notes.txt"
+    with open(kept, "w", encoding="utf-8") as f:
+        f.write("kept")
+    with pytest.raises(AnalysisException):
+        main(["project_ranking", small_dir, out])
+    assert os.listdir(out) == ["notes.txt"]
