@@ -159,6 +159,20 @@ def score_documents(docs: DataFrame, model: SentenceModel) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"), "worst_sentence")
 
 
+def keep_clean(docs: DataFrame, model: SentenceModel) -> DataFrame:
+    """The rows, with all their columns, whose text scores below ``THRESHOLD``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    text = docs.columns.index("text")
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 500):
+                batch = whole.slice(at, 500)
+                yield batch.filter(pa.array([shared.value.score(x) < THRESHOLD for x in batch.column(text).to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(clean, docs.schema)
+
+
 def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of all documents, learnt from the labelled ones."""
     docs = read_table(spark, data_dir, "documents")
