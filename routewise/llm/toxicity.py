@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -50,7 +51,11 @@ def sentences(text: str | None) -> list[str]:
 
 
 class SentenceModel:
-    """Log-odds that a sentence is toxic: a bias and the sum of its words' weights."""
+    """Log-odds that a sentence is toxic: a bias and the sum of its words' weights.
+
+    A sentence without any weighted word isn't suspected at all, so that long
+    texts gather no suspicion from their length.
+    """
 
     def __init__(self, weights: dict[int, float], bias: float):
         self.weights, self.bias = weights, bias
@@ -61,8 +66,8 @@ class SentenceModel:
 
     def sentence_scores(self, text: str | None) -> np.ndarray:
         of = self._of_word.__getitem__
-        odds = np.array([sum(map(of, {*x.split()})) for x in sentences(text)]) + self.bias
-        return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
+        odds = np.array([sum(map(of, {*x.split()})) for x in sentences(text)], float)
+        return np.where(odds == 0, 0.0, 1 / (1 + np.exp(-np.clip(odds + self.bias, -30, 30))))
 
     def score(self, text: str | None) -> float:
         """Probability that at least one sentence is toxic; 0 without sentences."""
@@ -72,31 +77,36 @@ class SentenceModel:
 def fit(texts: list[str], labels: list[int]) -> SentenceModel:
     """Train sentence weights so that the noisy-or over sentences explains the documents' labels.
 
-    Without both a toxic and a clean example there is nothing to learn, and
-    every sentence gets the share of toxic documents as its probability.
+    Without both a toxic and a clean example there is nothing to learn, and no
+    sentence is suspected.
     """
     y = np.array(labels, float)
     if not 0 < y.sum() < len(y):
-        return SentenceModel({}, -30.0 if not y.sum() else 0.0)
-    memo = Memo(features)
-    of_doc, columns, lengths = [], [], []
+        return SentenceModel({}, 0.0)
+    memo = Memo(lambda word: np.array(features(word), np.int32), 100_000)
+    nothing = np.zeros(0, np.int32)
+    n_docs, n_toxic = np.zeros(BUCKETS, np.int32), np.zeros(BUCKETS, np.int32)
+    for text, toxic in zip(texts, labels):
+        found = np.unique(np.concatenate([nothing, *(memo[word] for word in {*" ".join(sentences(text)).split()})]))
+        n_docs[found] += 1
+        n_toxic[found] += toxic
+    # A feature of fewer than three documents says nothing about others, nor
+    # does one that toxic documents hold no more often than others do.
+    useful = (n_docs >= 3) & (n_toxic > 2 * y.mean() * n_docs)
+    of_doc, columns, lengths = array("i"), array("i"), array("i")
     for doc, text in enumerate(texts):
         for sentence in sentences(text):
-            found = [k for word in {*sentence.split()} for k in memo[word]]
-            of_doc.append(doc)
-            columns.append(np.array(found, np.int32))
-            lengths.append(len(found))
-    of_doc, lengths, flat = np.array(of_doc), np.array(lengths), np.concatenate(columns)
+            found = np.concatenate([nothing, *(memo[word] for word in {*sentence.split()})])
+            found = found[useful[found]]
+            if len(found):
+                of_doc.append(doc)
+                columns.extend(found.tolist())
+                lengths.append(len(found))
+    if not lengths:
+        return SentenceModel({}, 0.0)
+    of_doc, lengths = np.array(of_doc), np.array(lengths)
     of_sentence = np.repeat(np.arange(len(lengths)), lengths)
-    # A feature of fewer than three documents says nothing about others.
-    pairs = np.unique(of_doc[of_sentence].astype(np.int64) * BUCKETS + flat)
-    n_docs = np.bincount(pairs % BUCKETS, minlength=BUCKETS)
-    n_toxic = np.bincount(pairs % BUCKETS, weights=y[pairs // BUCKETS], minlength=BUCKETS)
-    # Nor does one that toxic documents hold no more often than others do.
-    useful = (n_docs >= 3) & (n_toxic > 2 * y.mean() * n_docs)
-    keep = useful[flat]
-    used, flat = np.unique(flat[keep], return_inverse=True)
-    of_sentence = of_sentence[keep]
+    used, flat = np.unique(np.array(columns), return_inverse=True)
     w, speed = np.zeros(len(used)), np.full(len(used), 1e-8)
     bias, bias_speed = float(np.log(y.mean() / max(1.0, len(lengths) / len(y)))), 1e-8
     for _ in range(EPOCHS):
