@@ -48,7 +48,7 @@ def _count(text: Column, characters: str) -> Column:
     return (F.octet_length(text) - F.octet_length(_without(text, characters))).cast("long")
 
 
-def _let(value: Column, body) -> Column:
+def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` worked out once, however often ``body`` uses it."""
     return F.element_at(F.transform(F.array(value), body), 1)
 
@@ -70,10 +70,10 @@ def _repeated_words(words: Column) -> Column:
         bits = F.length(F.bin(F.size(words)))
         hashed = F.transform(F.slice(words, 1, F.size(words) - 2), lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)))
         number = lambda h, i: F.call_function("shiftleft", h, bits).bitwiseOR(i.cast("long"))
-        search = lambda h: _let(F.sort_array(F.transform(h, number)), lambda packed: covered(packed, bits))
-        return _let(hashed, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(search(h)))
+        search = lambda h: let(F.sort_array(F.transform(h, number)), lambda packed: covered(packed, bits))
+        return let(hashed, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), 0).otherwise(search(h)))
 
-    return F.when(F.size(words) < 4, F.lit(0)).otherwise(_let(words, windows)).cast("long")
+    return F.when(F.size(words) < 4, F.lit(0)).otherwise(let(words, windows)).cast("long")
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
