@@ -18,18 +18,26 @@ from pyspark.sql import functions as F
 from routewise.sources.tables import MEASUREMENT_COLUMNS
 
 
+# Column that ``known_distinct`` adds to a table.
+DISTINCT_MARK = "_known_distinct"
+
+
+def known_distinct(stored: DataFrame) -> DataFrame:
+    """Declare that a table holds each measurement once, as the stored distinct table does.
+
+    Audits of distinct measurements then skip the shuffle that deduplicates
+    them.
+    """
+    return stored.withColumn(DISTINCT_MARK, F.lit(True))
+
+
 def distinct_measurements(obs: DataFrame) -> DataFrame:
     """The observations without ``id`` and ``source``, each measurement once.
 
-    A table that holds exactly the measurement columns is the stored distinct
-    table (what ``dedup_observations`` writes) and is returned as it is:
-    deduplicating it again would shuffle the whole store for nothing.  So
-    every audit of distinct measurements runs either over the raw
-    observations or, far cheaper on a large archive, over the stored table.
+    A table passed through :func:`known_distinct` is not deduplicated again.
     """
-    if sorted(obs.columns) == sorted(MEASUREMENT_COLUMNS):
-        return obs.select(*MEASUREMENT_COLUMNS)
-    return obs.select(*MEASUREMENT_COLUMNS).distinct()
+    rows = obs.select(*MEASUREMENT_COLUMNS)
+    return rows if DISTINCT_MARK in obs.columns else rows.distinct()
 
 
 def measurement_copies(obs: DataFrame, *keys: str) -> DataFrame:

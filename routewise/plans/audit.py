@@ -549,15 +549,13 @@ FROM c
 """
 
 
-def approx_distinct_per_project(obs: DataFrame, lg_config_k: int = 14) -> DataFrame:
+def approx_distinct_per_project(obs: DataFrame, lg_nominal: int = 14) -> DataFrame:
     """Estimated distinct measurements per project, in one pass with no shuffle of rows.
 
-    Each measurement is hashed to 64 bits and fed to a DataSketches HLL sketch
-    per project (``lg_config_k`` 14: about 0.8% standard error).  Sketches
-    merge map-side, so only one small sketch per project and task is
-    shuffled.  While a sketch holds few items it keeps them as a list of
-    coupons, which makes small counts exact except for a coupon collision
-    (odds about 1 in 10,000 at 100 items).
+    Each measurement is hashed to 64 bits and fed to a theta sketch per
+    project (``lg_nominal`` 14: about 0.8% standard error), which is exact
+    until it holds 2 ** ``lg_nominal`` measurements.  Sketches merge map-side,
+    so only one sketch per project and task is shuffled.
 
     Spark's hash skips NULL arguments, so ``(5, NULL)`` and ``(NULL, 5)`` in
     two neighbouring columns of one type would hash alike; a bit mask of the
@@ -569,7 +567,7 @@ def approx_distinct_per_project(obs: DataFrame, lg_config_k: int = 14) -> DataFr
     )
     h = F.xxhash64(*MEASUREMENT_COLUMNS, null_mask)
     return obs.groupBy("project").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(h, lg_config_k)).alias("n_est"),
+        F.theta_sketch_estimate(F.theta_sketch_agg(h, lg_nominal)).alias("n_est"),
         F.count(F.lit(1)).alias("n_raw"),
     )
 

@@ -54,7 +54,10 @@ def observation_stream(
     spark: SparkSession, folder: str, glob: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Observations arriving as Parquet files in ``folder`` (optionally only files matching ``glob``)."""
-    reader = spark.readStream.schema(OBSERVATIONS)
+    # By default Spark skips files much older than the newest one it has seen.
+    # A restored or moved file keeps its old time, so no age is too old here.
+    # The list of files seen then grows with the number of files.
+    reader = spark.readStream.schema(OBSERVATIONS).option("maxFileAge", "36500d")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if files_per_batch:
@@ -121,8 +124,9 @@ def run_daily_coverage(spark: SparkSession, stream: DataFrame, table: str, check
     folders named by batch id, with one sub-folder per run, so a batch
     replayed after a stop writes its version again from the same previous one
     without touching what the stopped run left, and readers take the newest
-    complete version.  Once a version is complete, the older versions written
-    by this same run are removed; versions left by earlier runs are kept.
+    complete version.  The previous version stays until the next batch begins:
+    only then is this batch committed, and a replay of it needs the version
+    before.  Versions left by earlier runs are kept.
     """
     use_rocksdb_state(spark)
     written: list[str] = []
@@ -142,7 +146,8 @@ def run_daily_coverage(spark: SparkSession, stream: DataFrame, table: str, check
             _mark_complete(session, folder)
         finally:
             rows.unpersist()
-        for old in [w for w in written if w != folder]:
+        # This batch isn't committed yet, so its predecessor must stay.
+        for old in [w for w in written[:-1] if w != folder]:
             p, fs = _fs(session, old)
             fs.delete(p, True)
             # The batch's version folder goes too once nothing is left in it;
@@ -150,7 +155,7 @@ def run_daily_coverage(spark: SparkSession, stream: DataFrame, table: str, check
             parent = p.getParent()
             if fs.exists(parent) and len(fs.listStatus(parent)) == 0:
                 fs.delete(parent, False)
-        written[:] = [folder]
+        written[:] = [*written[-1:], folder]
 
     query = (
         daily_coverage_stream(stream)

@@ -123,6 +123,11 @@ def test_orphans_skip_aggregate_sources_and_null_project(spark):
     assert got == [("p", 2, "s")]
 
 
+def test_copies_without_id_and_source_are_deduplicated(spark):
+    obs = obs_rows(spark, [(i, "p", 2, T0, 1, 1, 1, "OK", "s") for i in range(3)])
+    assert distinct_measurements(obs.drop("id", "source")).count() == 1
+
+
 def test_audits_run_over_the_stored_distinct_table(spark, small_dir):
     from routewise.plans import intercity
     from routewise.sources.tables import Archive
@@ -131,6 +136,7 @@ def test_audits_run_over_the_stored_distinct_table(spark, small_dir):
     raw = a.observations
     stored = consolidate.dedup_observations_job(spark, small_dir)
     assert sorted(stored.columns) == sorted(c for c in raw.columns if c not in ("id", "source"))
+    stored = known_distinct(stored)
     plan = distinct_measurements(stored)._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate" not in plan
     for job in (audit.project_ranking, audit.hourly_coverage, audit.route_speeds, intercity.speed_profile):

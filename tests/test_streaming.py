@@ -119,7 +119,7 @@ def test_coverage_resumes_after_a_stop(spark, small_dir, scratch):
     assert as_bag(again.collect()) == as_bag(want.collect())
 
 
-def test_coverage_keeps_one_version_per_run(spark, small_dir, scratch):
+def test_coverage_keeps_the_newest_version_and_the_one_before(spark, small_dir, scratch):
     import os
 
     obs = spark.read.schema(OBSERVATIONS).parquet(f"{small_dir}/observations.parquet")
@@ -130,4 +130,34 @@ def test_coverage_keeps_one_version_per_run(spark, small_dir, scratch):
         spark, distinct_store.observation_stream(spark, inbox + "/*", files_per_batch=1), table, ck
     )
     versions = [d for d in os.listdir(table) if d.startswith("version=")]
-    assert versions == ["version=3"]
+    assert sorted(versions) == ["version=2", "version=3"]
+
+
+def test_an_uncommitted_batch_is_replayed_without_loss(spark, small_dir, scratch):
+    obs = spark.read.schema(OBSERVATIONS).parquet(f"{small_dir}/observations.parquet")
+    paths = split_into_files(spark, obs, f"{scratch}/parts", 3, seed=4)
+    inbox, table, ck = f"{scratch}/inbox", f"{scratch}/table", f"{scratch}/ck"
+    feed(spark, paths, [0, 1, 2], inbox)
+    stream = distinct_store.observation_stream(spark, inbox + "/*", files_per_batch=1)
+    first = as_bag(distinct_store.run_daily_coverage(spark, stream, table, ck).collect())
+    # A stop between writing the last batch and committing it leaves no commit file.
+    last = max(int(x) for x in os.listdir(f"{ck}/commits") if x.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        if os.path.exists(f"{ck}/commits/{name}"):
+            os.remove(f"{ck}/commits/{name}")
+    stream = distinct_store.observation_stream(spark, inbox + "/*", files_per_batch=1)
+    assert as_bag(distinct_store.run_daily_coverage(spark, stream, table, ck).collect()) == first
+
+
+def test_late_files_with_old_times_are_read(spark, small_dir, scratch):
+    obs = spark.read.schema(OBSERVATIONS).parquet(f"{small_dir}/observations.parquet")
+    paths = split_into_files(spark, obs, f"{scratch}/parts", 2, seed=6)
+    inbox, store, ck = f"{scratch}/inbox", f"{scratch}/store", f"{scratch}/ck"
+    feed(spark, paths, [0], inbox)
+    distinct_store.run_distinct_store(spark, distinct_store.observation_stream(spark, inbox + "/*"), store, ck)
+    spark.read.schema(OBSERVATIONS).parquet(paths[1]).write.parquet(f"{inbox}/restored")
+    for name in os.listdir(f"{inbox}/restored"):
+        path = f"{inbox}/restored/{name}"
+        os.utime(path, (os.path.getmtime(path) - 30 * 86400,) * 2)
+    got = distinct_store.run_distinct_store(spark, distinct_store.observation_stream(spark, inbox + "/*"), store, ck)
+    assert as_bag(got.collect()) == as_bag(distinct_measurements(obs).collect())
