@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from routewise.operators.relational import anti_join, distinct_measurements, rank_by_count, semi_join
+from routewise.operators.relational import anti_join, distinct_measurements, known_distinct, rank_by_count, semi_join
 from routewise.plans import audit, consolidate, metadata
 from routewise.sources.tables import OBSERVATIONS
 from tests.reference import as_bag
