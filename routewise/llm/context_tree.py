@@ -27,7 +27,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routewise.llm.storage import read_table, stored
@@ -35,7 +35,7 @@ from routewise.llm.storage import read_table, stored
 DEPTH = 5
 
 # Words to a block; the vocabulary of a block bounds what a task holds.
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 4_500_000
 
 # The tree is cut into subtrees by the last bytes of the context.
 TOP = 2
@@ -114,7 +114,7 @@ def byte_contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _gram_counts(blocks: DataFrame) -> DataFrame:
-    """The byte contexts of each block's vocabulary, counted in training text: ``block``, ``gram``, ``n``."""
+    """The byte contexts of each block's vocabulary, counted in training text: ``block``, ``place`` (in ascending order), ``gram``, ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -122,9 +122,9 @@ def _gram_counts(blocks: DataFrame) -> DataFrame:
                 grams, of_word = byte_contexts(words)
                 distinct, places = np.unique(grams, return_inverse=True)
                 n = np.bincount(places, np.array(trained)[of_word]).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), number)), pa.array(distinct), pa.array(n)], ["block", "gram", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.full(len(n), number), np.arange(len(n)), distinct, n)], ["block", "place", "gram", "n"])
 
-    return blocks.select("block", "words", "trained").mapInArrow(count, "block long, gram long, n long")
+    return blocks.select("block", "words", "trained").mapInArrow(count, "block long, place long, gram long, n long")
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -254,26 +254,32 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """
     blocks = stored(code_blocks(docs), "word-blocks")
     pairs = F.posexplode(F.arrays_zip("words", "trained")).alias("place", "entry")
-    entries = blocks.select("block", pairs).select("block", "place", "entry.words", "entry.trained")
-    counts = stored(entries.groupBy("words").agg(F.sum("trained").alias("n")), "word-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    entries = blocks.select("block", pairs).select("block", F.col("place").cast("long").alias("place"), "entry.*")
+    # A block holds each word once, so a word has as many rows here as there are blocks with it.
+    alike = Window.partitionBy("words")
+    counted = entries.select("block", "place", F.sum("trained").over(alike).alias("n"), (F.col("block") == F.min("block").over(alike)).alias("first"))
+    counts = stored(counted, "word-counts")
+    total, distinct = counts.where("first").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     grams = stored(_gram_counts(blocks), "byte-contexts")
     model = stored(build_model(grams.groupBy("gram").agg(F.sum("n").alias("n"))), "context-tree")
-    of_words = entries.select("block", "place", "words").join(counts, "words").select("block", F.col("place").cast("long").alias("key"), F.col("n").cast("double").alias("value"), F.lit(True).alias("is_word"))
-    of_grams = grams.select("block", "gram").join(model, "gram").select("block", F.col("gram").alias("key"), F.col("score").alias("value"), F.lit(False).alias("is_word"))
+    of_words = counts.select("block", "place", F.col("n").cast("double").alias("value"), F.lit(True).alias("is_word"))
+    # Seven digits of a byte's score are enough, and take half the room.
+    score = F.col("score").cast("float").cast("double").alias("value")
+    of_grams = grams.select("block", "place", "gram").join(model, "gram").select("block", "place", score, F.lit(False).alias("is_word"))
 
     def add_up(_: tuple, texts: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"]
         if texts.empty:
             return pd.DataFrame({k: [] for k in names})
         row, is_word = texts.iloc[0], found["is_word"].to_numpy(bool)
-        key, value = found["key"].to_numpy(), found["value"].to_numpy()
+        place, value = found["place"].to_numpy(), found["value"].to_numpy()
         known = np.zeros(len(row["words"]))
-        known[key[is_word]] = value[is_word]
+        known[place[is_word]] = value[is_word]
         base = np.log10((known + _SMOOTH) / (total + _SMOOTH * (distinct + 1)))
-        order = np.argsort(key[~is_word])
+        of_gram = np.zeros((~is_word).sum())
+        of_gram[place[~is_word]] = value[~is_word]
         grams, of_word = byte_contexts(list(row["words"]))
-        tree = np.bincount(of_word, value[~is_word][order][np.searchsorted(key[~is_word][order], grams)])
+        tree = np.bincount(of_word, of_gram[np.unique(grams, return_inverse=True)[1]])
         lengths = np.bincount(of_word)
         starts = np.concatenate([[0], np.cumsum(row["sizes"])[:-1]]).astype(int)
         by_doc = lambda values: np.add.reduceat(values[row["codes"]], starts)
