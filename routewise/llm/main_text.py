@@ -271,8 +271,11 @@ def train(pages: list[str]) -> Labeller:
 
 def train_on_table(pages: DataFrame) -> Labeller:
     """Train on at most ``TRAINING_PAGES`` pages, taken in the order of a hash of their ids."""
-    chosen = pages.where("html is not null").select("page_id", F.substring("html", 1, TRAINING_CHARS).alias("html"))
-    return train([row.html for row in chosen.orderBy(F.xxhash64("page_id"), "html").limit(TRAINING_PAGES).collect()])
+    known = pages.where("html is not null and page_id is not null")
+    # Only ids compete for the sample; the pages of those chosen follow.
+    chosen = known.select("page_id").distinct().orderBy(F.xxhash64("page_id")).limit(TRAINING_PAGES)
+    texts = known.join(F.broadcast(chosen), "page_id", "left_semi").select("page_id", F.substring("html", 1, TRAINING_CHARS).alias("html"))
+    return train([row.html for row in sorted(texts.collect())])
 
 
 def extract(pages: DataFrame, labeller: Labeller) -> DataFrame:
