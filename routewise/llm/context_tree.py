@@ -1,20 +1,21 @@
 """Scoring text with context-tree weighting over bytes.
 
 The model predicts a word byte by byte, and a byte bit by bit from its highest.
-The context of a byte is what precedes it in its word, up to ``DEPTH`` bytes.
+The context of a byte is the ``DEPTH`` bytes before it, as far back as the start
+of the word before its own.
 At every depth a Krichevsky-Trofimov estimate counts the bits that followed the
 same last bytes, and context-tree weighting mixes the estimates of all depths
 by how well each explains the training text.
 
-A word's probability depends on the word alone, so each is scored once in a
-block of documents, however often it occurs there:
+A word's probability depends on the word and the end of the one before it, so
+each such pair is scored once in a block of documents, however often it occurs:
 
 1. ``code_blocks`` turns documents into blocks of word numbers, each with its
    own vocabulary.
-2. The byte contexts of all vocabularies are counted over the whole corpus, and
+2. The byte contexts of all pairs are counted over the whole corpus, and
    ``build_model`` weights the tree.
-3. ``score_documents`` joins the counts and scores back to the vocabularies and
-   sums them up by document.
+3. ``score_documents`` joins the counts and scores back to the blocks and sums
+   them up by document.
 """
 
 from __future__ import annotations
@@ -37,6 +38,9 @@ DEPTH = 5
 # Words to a block; the vocabulary of a block bounds what a task holds.
 BLOCK_WORDS = 4_500_000
 
+# Pairs of words spelt out at once.
+PAIRS_AT_ONCE = 400_000
+
 # The tree is cut into subtrees by the last bytes of the context.
 TOP = 2
 
@@ -96,14 +100,26 @@ def code_blocks(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(code, schema)
 
 
-def byte_contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def word_pairs(words: list[bytes], codes: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """What words follow in a text: the ends that words have, the distinct pairs of such an end and a word, and each word's pair.
+
+    A pair is the number of the end times the number of words, plus the number
+    of the word.  The first word of a document follows an end token, which the
+    last document of a block also has.
+    """
+    ends: dict[bytes, int] = {}
+    end_of = np.fromiter((ends.setdefault(x[1 - DEPTH :], len(ends)) for x in words), np.int64, len(words))
+    pairs, place = np.unique(end_of[np.roll(codes, 1)] * len(words) + codes, return_inverse=True)
+    return list(ends), pairs, place
+
+
+def byte_contexts(before: list[bytes], words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Each byte of each word after its ``DEPTH`` preceding ones, packed into an integer; and the byte's word.
 
-    A word begins after a space and ends with one.  What would lie before that
-    first space is 0.
+    ``before`` has the end of the word that each follows.  A space lies between
+    the two, and another ends the word.  What would lie further back is 0.
     """
-    before = bytes(DEPTH - 1) + b" "
-    line = np.frombuffer(b"".join([before + x + b" " for x in words]), np.uint8).astype(np.int64)
+    line = np.frombuffer(b"".join([x.rjust(DEPTH - 1, b"\0") + b" " + y + b" " for x, y in zip(before, words)]), np.uint8).astype(np.int64)
     lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
     of_word = np.repeat(np.arange(len(words)), lengths)
     places = np.arange(len(of_word)) + (of_word + 1) * DEPTH
@@ -113,18 +129,34 @@ def byte_contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return grams, of_word
 
 
+def _spelt(words: list[bytes], ends: list[bytes], pairs: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """The byte contexts of all pairs, a slice of the pairs at a time."""
+    for at in range(0, len(pairs), PAIRS_AT_ONCE):
+        part = slice(at, at + PAIRS_AT_ONCE)
+        end, word = (x.tolist() for x in np.divmod(pairs[part], len(words)))
+        yield part, *byte_contexts([ends[i] for i in end], [words[i] for i in word])
+
+
+def _summed(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, place = np.unique(grams, return_inverse=True)
+    return distinct, np.bincount(place, n, len(distinct))
+
+
 def _gram_counts(blocks: DataFrame) -> DataFrame:
-    """The byte contexts of each block's vocabulary, counted in training text: ``block``, ``place`` (in ascending order), ``gram``, ``n``."""
+    """The distinct byte contexts of each block, counted in training text: ``block``, ``gram``, ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, words, trained in zip(*(x.to_pylist() for x in batch.columns)):
-                grams, of_word = byte_contexts(words)
-                distinct, places = np.unique(grams, return_inverse=True)
-                n = np.bincount(places, np.array(trained)[of_word]).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.full(len(n), number), np.arange(len(n)), distinct, n)], ["block", "place", "gram", "n"])
+            for k, number in enumerate(batch.column(0).to_pylist()):
+                held_out, sizes, codes = (batch.column(i)[k].values.to_numpy(zero_copy_only=False) for i in (1, 2, 3))
+                words = batch.column(4)[k].values.to_pylist()
+                ends, pairs, place = word_pairs(words, codes)
+                trained = np.bincount(place, np.repeat(~held_out, sizes), len(pairs))
+                found = [_summed(grams, trained[part][of_word]) for part, grams, of_word in _spelt(words, ends, pairs)]
+                grams, n = _summed(*map(np.concatenate, zip(*found)))
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.full(len(n), number), grams, n.astype(np.int64))], ["block", "gram", "n"])
 
-    return blocks.select("block", "words", "trained").mapInArrow(count, "block long, place long, gram long, n long")
+    return blocks.select("block", "held_out", "sizes", "codes", "words").mapInArrow(count, "block long, gram long, n long")
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -262,28 +294,31 @@ def score_documents(docs: DataFrame) -> DataFrame:
     total, distinct = counts.where("first").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     grams = stored(_gram_counts(blocks), "byte-contexts")
     model = stored(build_model(grams.groupBy("gram").agg(F.sum("n").alias("n"))), "context-tree")
-    of_words = counts.select("block", "place", F.col("n").cast("double").alias("value"), F.lit(True).alias("is_word"))
+    of_words = counts.select("block", F.col("place").alias("key"), F.col("n").cast("double").alias("value"), F.lit(True).alias("is_word"))
     # Seven digits of a byte's score are enough, and take half the room.
     score = F.col("score").cast("float").cast("double").alias("value")
-    of_grams = grams.select("block", "place", "gram").join(model, "gram").select("block", "place", score, F.lit(False).alias("is_word"))
+    of_grams = grams.select("block", "gram").join(model, "gram").select("block", F.col("gram").alias("key"), score, F.lit(False).alias("is_word"))
 
     def add_up(_: tuple, texts: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"]
         if texts.empty:
             return pd.DataFrame({k: [] for k in names})
         row, is_word = texts.iloc[0], found["is_word"].to_numpy(bool)
-        place, value = found["place"].to_numpy(), found["value"].to_numpy()
+        key, value = found["key"].to_numpy(), found["value"].to_numpy()
         known = np.zeros(len(row["words"]))
-        known[place[is_word]] = value[is_word]
+        known[key[is_word]] = value[is_word]
         base = np.log10((known + _SMOOTH) / (total + _SMOOTH * (distinct + 1)))
-        of_gram = np.zeros((~is_word).sum())
-        of_gram[place[~is_word]] = value[~is_word]
-        grams, of_word = byte_contexts(list(row["words"]))
-        tree = np.bincount(of_word, of_gram[np.unique(grams, return_inverse=True)[1]])
-        lengths = np.bincount(of_word)
+        order = np.argsort(key[~is_word])
+        scored, of_gram = key[~is_word][order], value[~is_word][order]
+        words = list(row["words"])
+        ends, pairs, place = word_pairs(words, row["codes"])
+        tree = np.zeros(len(pairs))
+        for part, grams, of_word in _spelt(words, ends, pairs):
+            tree[part] = np.bincount(of_word, of_gram[np.searchsorted(scored, grams)])
+        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
         starts = np.concatenate([[0], np.cumsum(row["sizes"])[:-1]]).astype(int)
         by_doc = lambda values: np.add.reduceat(values[row["codes"]], starts)
-        score = by_doc(tree)
+        score = np.add.reduceat(tree[place], starts)
         columns = [row["doc_id"], row["held_out"], row["sizes"], by_doc((known > 0).astype(int)), total, by_doc(base), score, -score * np.log2(10) / by_doc(lengths)]
         return pd.DataFrame(dict(zip(names, columns)))
 

@@ -152,13 +152,18 @@ def test_near_duplicates_equal_brute_force(spark, odd, empty):
 
 def test_context_tree_is_a_distribution(spark, odd, empty):
     words = [b"the", b"then", b"than", context_tree.END]
-    grams, _ = context_tree.byte_contexts(words)
-    start = [g for g in grams.tolist() if g >> 8 == ord(" ")][0] & ~255
+    grams, _ = context_tree.byte_contexts([context_tree.END] * len(words), words)
+    start = grams.tolist()[0] & ~255
     seen = collections.Counter(grams.tolist())
     counts = [(start | byte, seen.get(start | byte, 0)) for byte in range(256)] + [(g, n) for g, n in seen.items() if g >> 8 != start >> 8]
     model = {r.gram: r.score for r in context_tree.build_model(spark.createDataFrame(counts, "gram long, n long")).collect()}
     assert abs(sum(10 ** model[start | byte] for byte in range(256)) - 1) < 1e-9
     assert model[start | ord("t")] > model[start | ord("q")]
+    # A word is likelier after the one that it always follows.
+    pairs = [(k, "salt pepper " * 20 + "milk honey " * 20) for k in range(1, 30)]  # made-up texts
+    asked = [(100, "salt pepper salt pepper"), (101, "salt honey salt honey")]
+    found = {r.doc_id: r.score for r in context_tree.score_documents(spark.createDataFrame([*pairs, *asked], "doc_id long, text string")).collect()}
+    assert found[100] > found[101] + 1
     rows = context_tree.score_documents(odd).collect()
     assert len(rows) == len(odd_rows()) and all(r.score < 0 and r.n_tokens == len(re.findall(r"[^ \t-\r]+", dict(x[:2] for x in odd_rows())[r.doc_id] or "")) + 1 for r in rows)
     assert context_tree.score_documents(empty).count() == 0
