@@ -1,8 +1,8 @@
 """Scoring text with context-tree weighting over bytes.
 
 The model predicts a word byte by byte, and a byte bit by bit from its highest.
-The context of a byte is the ``DEPTH`` bytes before it, as far back as the start
-of the word before its own.
+The context of a byte is the ``DEPTH`` bytes before it, as far back as the last
+``REACH`` bytes of the word before its own.
 At every depth a Krichevsky-Trofimov estimate counts the bits that followed the
 same last bytes, and context-tree weighting mixes the estimates of all depths
 by how well each explains the training text.
@@ -35,11 +35,15 @@ from routewise.llm.storage import read_table, stored
 
 DEPTH = 5
 
+# Each further byte of the word before predicts better, and makes more distinct
+# pairs of words to score.
+REACH = 2
+
 # Words to a block; the vocabulary of a block bounds what a task holds.
-BLOCK_WORDS = 4_500_000
+BLOCK_WORDS = 4_000_000
 
 # Pairs of words spelt out at once.
-PAIRS_AT_ONCE = 400_000
+PAIRS_AT_ONCE = 100_000
 
 # The tree is cut into subtrees by the last bytes of the context.
 TOP = 2
@@ -108,9 +112,17 @@ def word_pairs(words: list[bytes], codes: np.ndarray) -> tuple[list[bytes], np.n
     last document of a block also has.
     """
     ends: dict[bytes, int] = {}
-    end_of = np.fromiter((ends.setdefault(x[1 - DEPTH :], len(ends)) for x in words), np.int64, len(words))
-    pairs, place = np.unique(end_of[np.roll(codes, 1)] * len(words) + codes, return_inverse=True)
-    return list(ends), pairs, place
+    end_of = np.fromiter((ends.setdefault(x[-REACH:], len(ends)) for x in words), np.int64, len(words))
+    pairs = end_of[np.roll(codes, 1)]
+    pairs *= len(words)
+    pairs += codes
+    # As ``unique`` numbers them, in half its memory.
+    order = np.argsort(pairs)
+    pairs = pairs[order]
+    first = np.append(True, pairs[1:] != pairs[:-1])
+    place = np.empty(len(codes), np.int32)
+    place[order] = np.cumsum(first, dtype=np.int32) - 1
+    return list(ends), pairs[first], place
 
 
 def byte_contexts(before: list[bytes], words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
