@@ -134,11 +134,12 @@ def byte_contexts(before: list[bytes], words: list[bytes]) -> tuple[np.ndarray,
     line = np.frombuffer(b"".join([x.rjust(DEPTH - 1, b"\0") + b" " + y + b" " for x, y in zip(before, words)]), np.uint8).astype(np.int64)
     lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
     of_word = np.repeat(np.arange(len(words)), lengths)
-    places = np.arange(len(of_word)) + (of_word + 1) * DEPTH
-    grams = np.zeros(len(places), np.int64)
-    for k in range(DEPTH, -1, -1):
-        grams = (grams << 8) | line[places - k]
-    return grams, of_word
+    width = len(line) - DEPTH
+    grams = line[:width].copy()
+    for k in range(1, DEPTH + 1):
+        grams <<= 8
+        grams |= line[k : k + width]
+    return grams[np.arange(len(of_word)) + of_word * DEPTH], of_word
 
 
 def _spelt(words: list[bytes], ends: list[bytes], pairs: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
