@@ -1,15 +1,14 @@
 """Joining documents that share most of their word five-grams.
 
 Every text gets a MinHash signature, cut into the keys of several *prefix
-trees*.  Sorting the keys of a tree puts texts that share a long prefix next to
-each other, and the longer the shared prefix, the more alike they are.  Texts
-are compared where they share the longest prefixes first; the prefix is then
-shortened step by step, down to the length at which the trees together find the
-wanted share of all pairs (``shortest_prefix``).  Of a group too large to
-compare in full, each part sends one text on to the next shorter prefix.
-
-Pairs proposed by the trees are verified on their whole sets of five-grams.
-Links join texts into classes.
+trees*.  Texts that share a prefix in a tree are compared with each other.  The
+prefix is as long as it can be for the trees together to find the wanted share
+of all pairs (``shortest_prefix``).  A group of any size is compared in full:
+large ones are cut into blocks, and each pair of blocks is a piece of work of
+its own.
+
+Pairs that look alike by their signatures are verified on their whole sets of
+five-grams.  Links join texts into classes.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routewise.llm.phrase_index import words_of
@@ -36,10 +35,8 @@ RECALL = 0.995
 TREES = 12
 DEPTH = 8
 
-# Largest group compared pair by pair, and largest whose pairs are all proposed;
-# of others the most alike are, as many as it takes to connect the group.
-COMPARED = 256
-ALL_PAIRS = 8
+# Texts in a block, about; larger groups are compared block by block.
+BLOCK = 512
 
 # Standard errors by which an estimate may miss the wanted similarity.
 SLACK = 3.5
@@ -92,121 +89,165 @@ def signature(found: np.ndarray) -> np.ndarray:
 
 
 def _sketch(docs: DataFrame) -> DataFrame:
-    """Digest of each text's shingles (null without any), tree keys, and one byte of each hash."""
+    """Digest of each text's shingles (null without any), and one byte of each minimum hash."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
-                digests, keys, marks = [], [], []
+                digests, marks = [], []
                 for text in batch.column(1).to_pylist():
                     found = shingles(text)
-                    least = signature(found)
                     digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None)
-                    keys.append(least.astype(">u4").tobytes())
-                    marks.append((least >> np.uint32(8)).astype(np.uint8).tobytes())
-                yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(x, pa.binary()) for x in (digests, keys, marks))], ["doc_id", "digest", "keys", "marks"])
+                    marks.append((signature(found) >> np.uint32(8)).astype(np.uint8).tobytes())
+                yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(x, pa.binary()) for x in (digests, marks))], ["doc_id", "digest", "marks"])
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(sketch, f"doc_id {doc_id}, digest binary, keys binary, marks binary")
-
-
-def _most_alike(marks: np.ndarray, least: float) -> list[tuple[int, int]]:
-    """Pairs of rows whose marks agree often enough: all of a small group, else a spanning tree of the best."""
-    alike = (marks[:, None] == marks[None]).mean(axis=2)
-    n = len(marks)
-    if n <= ALL_PAIRS:
-        return [(i, j) for i in range(n) for j in range(i + 1, n) if alike[i, j] >= least]
-    pairs, best, partner = [], alike[0].copy(), np.zeros(n, int)
-    best[0] = -1
-    for _ in range(n - 1):
-        i = int(best.argmax())
-        if best[i] >= least:
-            pairs.append((int(partner[i]), i))
-        best[i] = -1
-        closer = (alike[i] > best) & (best >= 0)
-        best[closer], partner[closer] = alike[i][closer], i
-    return pairs
-
-
-def candidate_pairs(keys: np.ndarray, marks: np.ndarray, depth: int, least: float) -> list[tuple[int, int]]:
-    """Pairs of similar rows in one tree's sorted keys (a row each), among those that share ``depth`` hashes."""
-    pairs: list[tuple[int, int]] = []
-
-    def compare(rows: np.ndarray) -> None:
-        for at in range(0, len(rows), COMPARED - 1):
-            block = rows[at : at + COMPARED]
-            if len(block) > 1:
-                pairs.extend((int(block[i]), int(block[j])) for i, j in _most_alike(marks[block], least))
-
-    def climb(low: int, high: int, shared: int) -> None:
-        if high - low <= COMPARED or shared == keys.shape[1]:
-            compare(np.arange(low, high))
-            return
-        ends = [*(np.flatnonzero(np.diff(keys[low:high, shared])) + low + 1), high]
-        starts = [low, *ends[:-1]]
-        for start, end in zip(starts, ends):
+    return docs.select("doc_id", "text").mapInArrow(sketch, f"doc_id {doc_id}, digest binary, marks binary")
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each piece of work, which follow each other; pieces of one row are left out."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = table if held is None else pa.concat_tables([held, table])
+        if not table.num_rows:
+            continue
+        pieces = np.array(table["piece"].to_pylist(), object)
+        starts = [0, *(np.flatnonzero(pieces[1:] != pieces[:-1]) + 1).tolist()]
+        for start, end in zip(starts, starts[1:]):
             if end - start > 1:
-                climb(start, end, shared + 1)
-        compare(np.array(starts))
+                yield table.slice(start, end - start)
+        held = table.slice(starts[-1])  # may go on in the next batch
+    if held is not None and held.num_rows > 1:
+        yield held
 
-    changes = np.flatnonzero((keys[1:, :depth] != keys[:-1, :depth]).any(axis=1)) + 1
-    for low, high in zip([0, *changes], [*changes, len(keys)]):
-        if high - low > 1:
-            climb(int(low), int(high), depth)
-    return pairs
+
+def similar_pairs(marks: np.ndarray, blocks: np.ndarray, tree: int, depth: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of rows whose marks agree in a share of at least ``least``.
+
+    Rows of two different blocks are compared across the blocks only.  Pairs
+    that share a prefix in an earlier tree are left to that tree, so that each
+    pair comes up once.
+    """
+    left = np.flatnonzero(blocks == blocks.min())
+    right = np.flatnonzero(blocks == blocks.max())
+    if len(left) * len(right) <= 1000:
+        agree = (marks[left][:, None] == marks[right]).sum(axis=2)
+    else:
+        agree = np.zeros((len(left), len(right)), np.uint8)
+        for of_left, of_right in zip(marks[left].T.copy(), marks[right].T.copy()):
+            agree += of_left[:, None] == of_right
+    i, j = np.nonzero(agree >= least * marks.shape[1])
+    a, b = left[i], right[j]
+    if blocks.min() == blocks.max():
+        a, b = a[i < j], b[i < j]
+    prefixes = marks.reshape(len(marks), TREES, DEPTH)[:, :tree, :depth]
+    new = np.ones(len(a), bool)
+    for earlier in range(tree):
+        _, code = np.unique(prefixes[:, earlier], axis=0, return_inverse=True)
+        code = code.reshape(-1)
+        new &= code[a] != code[b]
+    return a[new], b[new]
 
 
 def _propose(texts: DataFrame, depth: int) -> DataFrame:
-    """Distinct pairs of texts (``a`` < ``b``) that some tree puts close together."""
+    """Texts to verify against each other: ``piece``, ``doc_id``, its number ``at`` and those of its ``partners`` in the piece."""
     least = SIMILARITY - SLACK * math.sqrt(SIMILARITY * (1 - SIMILARITY) / (TREES * DEPTH))
-    width = 4 * DEPTH
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            rows = (pa.concat_tables([held, table]) if held is not None else table).combine_chunks()
-            if not rows.num_rows:
+        for rows in _runs(batches):
+            marks = np.frombuffer(b"".join(rows["marks"].to_pylist()), np.uint8).reshape(rows.num_rows, -1)
+            piece, blocks = rows["piece"][0].as_py(), rows["block"].to_numpy()
+            if piece[-8:-4] != piece[-4:] and blocks.min() == blocks.max():
+                continue  # one of the two blocks is empty
+            a, b = similar_pairs(marks, blocks, piece[0], depth, least)
+            if not len(a):
                 continue
-            keys = np.frombuffer(b"".join(rows["key"].to_pylist()), ">u4").reshape(-1, DEPTH + 1).astype(np.uint32)
-            marks = np.frombuffer(b"".join(rows["marks"].to_pylist()), np.uint8).reshape(len(keys), -1)
-            found = candidate_pairs(keys, marks, depth + 1, least)
-            if found:
-                a, b = (rows["doc_id"].take(pa.array([p[k] for p in found])).combine_chunks() for k in (0, 1))
-                yield pa.RecordBatch.from_arrays([a, b], ["a", "b"])
-            # The last group may go on in the next batch.
-            same = int((keys[:, : depth + 1] == keys[-1, : depth + 1]).all(axis=1).sum())
-            held = rows.slice(len(keys) - min(same, COMPARED))
+            used = np.union1d(a, b)
+            order = np.argsort(a, kind="stable")
+            ends = np.searchsorted(a[order], used, "right")
+            starts = np.searchsorted(a[order], used, "left")
+            partners = [b[order[x:y]].astype(np.int32) for x, y in zip(starts, ends)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([piece] * len(used), pa.binary()), rows["doc_id"].take(pa.array(used)).combine_chunks(), pa.array(used, pa.int32()), pa.array(partners, pa.list_(pa.int32()))],
+                ["piece", "doc_id", "at", "partners"],
+            )
+
+    def number(column: Column) -> Column:
+        return F.unhex(F.lpad(F.hex(column), 8, "0"))
 
     doc_id = texts.schema["doc_id"].dataType.simpleString()
     tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
-    rows = texts.select("doc_id", "keys", "marks", tree)
-    key = F.concat(F.unhex(F.lpad(F.hex("tree"), 8, "0")), F.substring("keys", F.col("tree") * width + 1, F.lit(width)))
-    # The id closes the order, so a key that many texts share spreads over several tasks.
-    ordered = rows.select("doc_id", key.alias("key"), "marks").repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id")
-    pairs = ordered.mapInArrow(search, f"a {doc_id}, b {doc_id}")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a <> b").distinct()
-
-
-def _verify(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose sets of shingles have a Jaccard similarity of at least ``SIMILARITY``."""
+    prefix = F.concat(F.unhex(F.lpad(F.hex("tree"), 2, "0")), F.substring("marks", F.col("tree") * DEPTH + 1, F.lit(depth)))
+    rows = texts.select("doc_id", "marks", tree).select("doc_id", "marks", prefix.alias("prefix"))
+    large = rows.groupBy("prefix").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK)
+    large = materialize(large.select("prefix", F.ceil(F.col("n") / BLOCK).cast("int").alias("n_blocks")))
+    blocked = rows.join(large, "prefix", "left").withColumn("n_blocks", F.coalesce("n_blocks", F.lit(1)))
+    blocked = blocked.withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks").cast("int"))
+    # A block meets each block of its group, itself included.
+    met = blocked.select("*", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other"))
+    piece = F.concat("prefix", number(F.least("block", "other")), number(F.greatest("block", "other")))
+    pieces = met.select(piece.alias("piece"), "doc_id", "block", "marks").repartition("piece").sortWithinPartitions("piece")
+    return pieces.mapInArrow(search, f"piece binary, doc_id {doc_id}, at int, partners array<int>")
+
+
+def verified_links(sets: list[np.ndarray], partners: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Number of links of each set, and the first set of those it is linked with, directly or through others.
+
+    Sets are linked if they are partners and their Jaccard similarity is at
+    least ``SIMILARITY``.
+    """
+    sizes = np.array([*map(len, sets)])
+    _, flat = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.cumsum(sizes) - sizes
+    n_links, first, held = np.zeros(len(sets), np.int64), np.arange(len(sets)), np.zeros(flat.max() + 1, bool)
+    for a, some in enumerate(partners):
+        if not len(some):
+            continue
+        own = flat[starts[a] : starts[a] + sizes[a]]
+        held[own] = True
+        if 2 * len(some) > len(sets):
+            common = np.add.reduceat(held[flat], starts, dtype=np.int64)[some]
+        else:
+            common = np.array([np.count_nonzero(held[flat[starts[b] : starts[b] + sizes[b]]]) for b in some])
+        held[own] = False
+        linked = some[common >= SIMILARITY * (sizes[a] + sizes[some] - common)]
+        if len(linked):
+            n_links[a] += len(linked)
+            n_links[linked] += 1
+            joined = np.unique(first[[a, *linked]])
+            first[np.isin(first, joined)] = joined[0]
+    return n_links, first
+
+
+def _verify(docs: DataFrame, proposed: DataFrame) -> DataFrame:
+    """Verified links of each text in each piece: their number ``n_links``, and ``b``, one text of the same class."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
-                found = [shingles(x).view(np.int64) for x in batch.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "shingles"])
+                found = [shingles(x).tobytes() for x in batch.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["doc_id", "shingles"])
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _runs(batches):
+            numbers = rows["at"].to_numpy()
+            order = np.argsort(numbers)
+            rows, numbers = rows.take(pa.array(order)), numbers[order]
+            found = [np.frombuffer(x, np.uint64) for x in rows["shingles"].to_pylist()]
+            n_links, first = verified_links(found, [np.searchsorted(numbers, np.array(x, int)) for x in rows["partners"].to_pylist()])
+            linked = np.flatnonzero(n_links)
+            a, b = (rows["doc_id"].take(pa.array(x)).combine_chunks() for x in (linked, first[linked]))
+            yield pa.RecordBatch.from_arrays([a, b, pa.array(n_links[linked])], ["a", "b", "n_links"])
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select("doc_id", "text").join(asked, "doc_id", "left_semi")
-    found = stored(texts.mapInArrow(sets, f"doc_id {doc_id}, shingles array<long>").dropDuplicates(["doc_id"]), "shingles")
-    left, right = (found.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"of_{k}")) for k in ("a", "b"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    both = pairs.join(left, "a").join(right, "b").select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("total"))
-    return both.where(F.col("common") >= SIMILARITY * (F.col("total") - F.col("common"))).select("a", "b")
+    texts = docs.select("doc_id", "text").join(proposed.select("doc_id").distinct(), "doc_id", "left_semi")
+    found = stored(texts.mapInArrow(sets, f"doc_id {doc_id}, shingles binary").dropDuplicates(["doc_id"]), "shingles")
+    pieces = proposed.join(found, "doc_id").select("piece", "doc_id", "at", "partners", "shingles")
+    return pieces.repartition("piece").sortWithinPartitions("piece").mapInArrow(verify, f"a {doc_id}, b {doc_id}, n_links long")
 
 
 def connected_classes(links: DataFrame) -> DataFrame:
@@ -240,19 +281,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Returns one row for each row of ``docs``: ``doc_id``, ``class_id`` (the
     smallest ``doc_id`` of its class), ``n_copies`` (documents with the same
     shingles, itself included) and ``n_links`` (verified links from its text to
-    different texts).  Large groups of near copies are linked as a connected
-    net and not each with each, so their ``n_links`` counts the net.  Documents
-    without words are alone in their class, as are those without an id, whose
-    class is null unless a copy has one.
+    different texts).  Documents without words are alone in their class, as are
+    those without an id, whose class is null unless a copy has one.
     """
     sketches = stored(_sketch(docs), "signatures")
     copies = sketches.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n_copies"))
     copies = materialize(copies)
     texts = sketches.join(copies.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    pairs = materialize(_propose(stored(texts, "texts"), shortest_prefix()))
-    links = materialize(_verify(docs, pairs))
-    n_links = links.select(F.explode(F.array("a", "b")).alias("first")).groupBy("first").agg(F.count("*").alias("n_links"))
-    roots = connected_classes(links).select(F.col("node").alias("first"), "root")
+    proposed = stored(_propose(stored(texts, "texts"), shortest_prefix()), "proposed")
+    links = stored(_verify(docs, proposed), "links")
+    n_links = links.groupBy(F.col("a").alias("first")).agg(F.sum("n_links").alias("n_links"))
+    roots = connected_classes(links.where("a <> b").select(F.greatest("a", "b").alias("b"), F.least("a", "b").alias("a"))).select(F.col("node").alias("first"), "root")
     classes = copies.join(roots, "first", "left").join(n_links, "first", "left")
     classes = classes.select("digest", F.coalesce("root", "first").alias("class_id"), "n_copies", "n_links")
     return sketches.select("doc_id", "digest").join(classes, "digest", "left").select(
