@@ -136,20 +136,38 @@ def test_near_duplicates_equal_brute_force(spark, odd, empty):
             for k in random.Random(copy).sample(range(150), copy % 6):
                 changed[k] = f"new{copy}x{k}"
             texts.append(" ".join(changed))
+    words = prose(99, 150).split()
+    texts += [" ".join([*words[: 6 * k], f"other{k}", *words[6 * k + 1 :]]) for k in range(20)]
     got = near_duplicates.near_duplicates(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
     sets = [{*zip(*(t.split()[k:] for k in range(5)))} for t in texts]
     root = {i: i for i in range(len(texts))}
+    links = collections.Counter()
     for i, j in itertools.combinations(root, 2):
-        if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]) and root[i] != root[j]:
+        if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+            # Copies of one text count as one, so only the first of them is linked.
+            links.update({i: texts[j] not in texts[:j], j: texts[i] not in texts[:i]} if texts[i] != texts[j] else {})
             low, high = sorted((root[i], root[j]))
             root = {k: low if r == high else r for k, r in root.items()}
     assert {r.doc_id: r.class_id for r in got} == root
+    assert {r.doc_id: r.n_links for r in got} == {k: links[k] for k in root}
     rows = near_duplicates.near_duplicates(odd).collect()
     assert len(rows) == len(odd_rows())
     assert {r.doc_id: r.class_id for r in rows}[5] == 4
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_near_copies_are_found_among_many_texts_with_a_shared_passage(spark):
+    passage = prose(5, 330)
+    texts = [f"{passage} {prose(1000 + k // 2, 35)} {prose(5000 + k, 40)}" for k in range(2400)]
+    order = random.Random(1).sample(range(len(texts)), len(texts))
+    docs = spark.createDataFrame([(i, texts[k]) for i, k in enumerate(order)], "doc_id long, text string")
+    place = {k: i for i, k in enumerate(order)}
+    got = {r.doc_id: r for r in near_duplicates.near_duplicates(docs).collect()}
+    apart = [k for k in range(0, len(texts), 2) if got[place[k]].class_id != got[place[k + 1]].class_id]
+    assert len(apart) <= 0.005 * len(texts) / 2
+    assert len({r.class_id for r in got.values()}) >= len(texts) / 2
+
+
 def test_context_tree_is_a_distribution(spark, odd, empty):
     words = [b"the", b"then", b"than", context_tree.END]
     grams, _ = context_tree.byte_contexts([context_tree.END] * len(words), words)
