@@ -194,6 +194,16 @@ def test_notices_are_found_in_whole_texts(spark, odd, empty):
     assert license_scan.find_notices(odd).count() == license_scan.find_notices(empty).count() == 0
 
 
+def test_the_best_matching_notice_wins_its_place(spark):
+    texts = [
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "This work is licensed under the GNU General Public License, version 2.",
+        "Copyright the authors. All rights reserved.",
+    ]
+    docs = spark.createDataFrame([(i, f"{prose(i, 50)} {text} {prose(i + 50, 30)}") for i, text in enumerate(texts)], "doc_id long, text string")
+    assert {(r.doc_id, r.notice) for r in license_scan.find_notices(docs).collect()} == {(0, "CC-BY-SA-4.0"), (1, "GPL-2.0"), (2, "All rights reserved")}
+
+
 def test_toxicity_learns_sentences_from_document_labels(spark, odd, empty):
     # Made-up insults stand for toxic words.
     texts = [prose(i, 60) + (f". You blorp{('ed', 'er', 's')[i % 3]} fool. " if i % 4 == 0 else ". ") + prose(i + 999, 40) for i in range(600)]
