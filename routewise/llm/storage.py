@@ -14,6 +14,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def fitting(sizes: list[int], most: int) -> list[int]:
+    """Numbers of the items, taken in order, whose sizes add up to at most ``most``; one that doesn't fit is passed over."""
+    taken, total = [], 0
+    for k, size in enumerate(sizes):
+        if total + size <= most:
+            taken.append(k)
+            total += size
+    return taken
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A folder of its own for one intermediate table, shared by the whole cluster."""
     return job_dir(spark, "llm", f"{name}-{uuid.uuid4().hex}")

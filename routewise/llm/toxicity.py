@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routewise.llm.storage import read_table
+from routewise.llm.storage import fitting, read_table
 from routewise.llm.wordpieces import Memo
 
 # Most labelled documents, and most characters of their texts, that the model is fitted on.
@@ -130,15 +130,19 @@ def train(docs: DataFrame, labels: DataFrame) -> SentenceModel:
     """Fit the model on a bounded sample of labelled documents, without the held-out quarter.
 
     The sample takes documents in the order of a hash of their ids, at most
-    ``TRAINING_DOCS``, and stops before ``TRAINING_CHARS`` characters.
+    ``TRAINING_DOCS``, and passes over those that would take it over
+    ``TRAINING_CHARS`` characters.
     """
     known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & (_remainder() != 2)).select("doc_id", "toxic")
     chosen = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(TRAINING_DOCS)
-    texts, marks, size = [], [], 0
+    # Only ids and lengths compete for the sample; the texts of those chosen follow.
+    lengths = docs.select("doc_id", F.length("text").alias("n")).join(F.broadcast(chosen), "doc_id")
+    lengths = lengths.groupBy("doc_id").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n")).orderBy(F.xxhash64("doc_id")).collect()
+    fit_in = [(lengths[k].doc_id,) for k in fitting([row.n for row in lengths], TRAINING_CHARS)]
+    ids = docs.sparkSession.createDataFrame(fit_in, known.select("doc_id").schema)
+    chosen = chosen.join(F.broadcast(ids), "doc_id", "left_semi")
+    texts, marks = [], []
     for row in docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").toLocalIterator():
-        size += len(row.text or "")
-        if size > TRAINING_CHARS:
-            break
         texts.append(row.text)
         marks.append(int(row.toxic))
     return fit(texts, marks)

@@ -204,6 +204,15 @@ def test_the_best_matching_notice_wins_its_place(spark):
     assert {(r.doc_id, r.notice) for r in license_scan.find_notices(docs).collect()} == {(0, "CC-BY-SA-4.0"), (1, "GPL-2.0"), (2, "All rights reserved")}
 
 
+def test_toxicity_passes_over_texts_that_do_not_fit(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TRAINING_CHARS", 30_000)
+    # Made-up insults stand for toxic words; the first text alone is over the bound.
+    texts = [prose(0, 20_000), *(prose(i, 10) + (" you blorp. " if i % 4 == 1 else ". ") for i in range(1, 200))]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").coalesce(1)
+    labels = spark.createDataFrame([(i, int(i % 4 == 1)) for i in range(200)], "doc_id long, toxic int")
+    assert toxicity.train(docs, labels).score("you blorp") > toxicity.THRESHOLD
+
+
 def test_toxicity_learns_sentences_from_document_labels(spark, odd, empty):
     # Made-up insults stand for toxic words.
     texts = [prose(i, 60) + (f". You blorp{('ed', 'er', 's')[i % 3]} fool. " if i % 4 == 0 else ". ") + prose(i + 999, 40) for i in range(600)]
