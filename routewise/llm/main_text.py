@@ -23,13 +23,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routewise.llm.storage import read_table
+from routewise.llm.storage import fitting, read_table
 from routewise.llm.wordpieces import Memo
 
-# Most pages, and most characters of each, that the labeller is trained on.
+# Most pages that the labeller is trained on, and most characters and blocks of
+# all of them together.  Pages are taken whole or not at all.
 TRAINING_PAGES = 250
-TRAINING_CHARS = 60_000
-TRAINING_BLOCKS = 60
+TRAINING_CHARS = 15_000_000
+TRAINING_BLOCKS = 50_000
+
+# Most blocks in a training batch, padding included.
+BATCH_BLOCKS = 20_000
 
 PATH_BUCKETS, WORD_BUCKETS, HIDDEN = 256, 64, 12
 INPUTS = PATH_BUCKETS + WORD_BUCKETS + 4
@@ -211,8 +215,12 @@ class Labeller:
         random, step = np.random.default_rng(3), 0
         for _ in range(epochs):
             order = random.permutation(len(pages))
-            for at in range(0, len(order), batch):
+            at = 0
+            while at < len(order):
                 chosen = order[at : at + batch]
+                while len(chosen) > 1 and len(chosen) * max(len(pages[k]) for k in chosen) > BATCH_BLOCKS:
+                    chosen = chosen[: len(chosen) // 2]
+                at += len(chosen)
                 x, mask = self._batch([pages[k] for k in chosen])
                 y = np.zeros_like(mask)
                 for k, page in enumerate(chosen):
@@ -241,14 +249,18 @@ def _marks(page: list[Block]) -> list[int] | None:
 
 
 def train(pages: list[str]) -> Labeller:
-    """Train a labeller on pages that have an ``article`` or ``main`` element; others are skipped."""
+    """Train a labeller on whole pages that have an ``article`` or ``main`` element; others are skipped.
+
+    Raises ``ValueError`` if there is no such page.
+    """
     random = np.random.default_rng(1)
-    inputs, marks = [], []
+    inputs, marks, n_blocks = [], [], 0
     for text in pages:
-        page = blocks(text)[:TRAINING_BLOCKS]
+        page = blocks(text)
         own = _marks(page)
-        if own is None:
+        if own is None or n_blocks + len(page) > TRAINING_BLOCKS:
             continue
+        n_blocks += len(page)
         inputs.append(vectors(page))
         marks.append(np.array(own))
         # The same page with another element for the article and some more surroundings.
@@ -263,18 +275,24 @@ def train(pages: list[str]) -> Labeller:
             varied.insert(int(random.integers(len(varied) + 1)), (extra, 0))
         inputs.append(vectors([b for b, _ in varied]))
         marks.append(np.array([m for _, m in varied]))
+    if not inputs:
+        raise ValueError("no page to learn from: none has text in an article or main element")
     labeller = Labeller()
-    if inputs:
-        labeller.fit(inputs, marks)
+    labeller.fit(inputs, marks)
     return labeller
 
 
 def train_on_table(pages: DataFrame) -> Labeller:
-    """Train on at most ``TRAINING_PAGES`` pages, taken in the order of a hash of their ids."""
-    known = pages.where("html is not null and page_id is not null")
-    # Only ids compete for the sample; the pages of those chosen follow.
-    chosen = known.select("page_id").distinct().orderBy(F.xxhash64("page_id")).limit(TRAINING_PAGES)
-    texts = known.join(F.broadcast(chosen), "page_id", "left_semi").select("page_id", F.substring("html", 1, TRAINING_CHARS).alias("html"))
+    """Train on at most ``TRAINING_PAGES`` pages with an article, taken in the order of a hash of their ids."""
+    if pages.where("html is not null").isEmpty():
+        return Labeller()  # nothing to label either
+    known = pages.where(F.col("page_id").isNotNull() & F.col("html").rlike(r"(?i)<(article|main)\b"))
+    # Only ids and lengths compete for the sample; the pages of those chosen follow.
+    sizes = known.groupBy("page_id").agg(F.sum(F.length("html")).alias("n")).where(F.col("n") <= TRAINING_CHARS)
+    sizes = sizes.orderBy(F.xxhash64("page_id")).limit(TRAINING_PAGES).collect()
+    fit_in = [(sizes[k].page_id,) for k in fitting([row.n for row in sizes], TRAINING_CHARS)]
+    chosen = pages.sparkSession.createDataFrame(fit_in, pages.select("page_id").schema)
+    texts = known.join(F.broadcast(chosen), "page_id", "left_semi").select("page_id", "html")
     return train([row.html for row in sorted(texts.collect())])
 
 

@@ -239,6 +239,16 @@ def test_articles_are_extracted_without_their_surroundings(spark):
     assert got[1].n_chars == len(got[1].text) and got[3].text == got[4].text == got[6].text == ""
 
 
+def test_articles_after_long_menus_are_learnt():
+    menu = "".join(f"<li>{prose(j, 2)}</li>" for j in range(80))
+    page = [f"<body><ul class='menu'>{menu}</ul><article><p>{prose(k, 40)}</p><p>{prose(k + 500, 40)}</p></article><footer>us</footer></body>" for k in range(41)]
+    labeller = main_text.train(page[:40])
+    found = main_text.blocks(page[40])
+    assert [b.text for b, p in zip(found, labeller.label([main_text.vectors(found)])[0]) if p >= 0.5] == [prose(40, 40), prose(540, 40)]
+    with pytest.raises(ValueError):
+        main_text.train(["<p>no article</p>"])
+
+
 def test_quality_statistics_equal_a_scan(spark, odd, empty):
     docs = [*((i, t) for i, t, *_ in odd_rows()), (90, "a b c d a b c x\na b\na b\n \n \n"), (91, "z " * 500)]
     want = []
