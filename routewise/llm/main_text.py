@@ -43,6 +43,12 @@ _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)
 
 # Elements whose content is never text of the page.
 HIDDEN_ELEMENTS = frozenset("script style noscript template title textarea svg iframe object select".split())
+# HTML elements that can't stand in a drawing and so end one that was left open.
+ENDS_DRAWING = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol p pre ruby s small span strong strike sub sup table tt u ul var".split()
+)
+# Elements of a drawing that may hold HTML.
+HOLDS_HTML = frozenset(("foreignobject", "desc", "title"))
 # Elements that don't end a block of text, and those without content.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track".split())
@@ -64,6 +70,41 @@ class Block:
     linked: int
 
 
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash that isn't part of an unquoted value."""
+    return attributes.endswith("/") and not re.search(r"""=\s*[^\s"'>]+/$""", attributes)
+
+
+def _end_of_hidden(page: str, at: int, name: str, around: set[str]) -> int:
+    """Where the hidden element ends whose content begins at ``at``, as HTML has it, also if its end tag is missing.
+
+    ``around`` has the names of the elements that it stands in.
+    """
+    if name != "svg":
+        # Only another form field ends an open list of choices; the others go on to the end of the page.
+        other = r"|(?=<(?:select|input|textarea)\b)" if name == "select" else ""
+        end = re.compile(rf"</{re.escape(name)}\b[^>]*>{other}", re.I).search(page, at)
+        return end.end() if end else len(page)
+    inside = ["svg"]
+    for match in _PART.finditer(page, at):
+        ending, tag, attributes, _ = match.groups()
+        if not tag:
+            continue
+        tag = tag.lower()
+        if ending and tag in inside:
+            del inside[len(inside) - 1 - inside[::-1].index(tag) :]
+            if not inside:
+                return match.end()
+        elif not HOLDS_HTML.isdisjoint(inside):
+            if not ending and tag not in VOID and not _closes_itself(attributes):
+                inside.append(tag)
+        elif tag in ENDS_DRAWING or ending and tag in around:
+            return match.start()
+        elif not ending and not _closes_itself(attributes):
+            inside.append(tag)
+    return len(page)
+
+
 def blocks(page: str | None) -> list[Block]:
     """The text blocks of a page in order, with character references decoded and white space folded."""
     page = page or ""
@@ -90,8 +131,8 @@ def blocks(page: str | None) -> list[Block]:
             continue
         name = name.lower()
         if name in HIDDEN_ELEMENTS and not ending:
-            end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            if not _closes_itself(attributes):
+                at = _end_of_hidden(page, at, name, {x for x, _ in stack} | ({"a"} if in_link else set()))
         elif name == "a":
             in_link = not ending
         elif name == "br":

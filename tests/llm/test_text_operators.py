@@ -249,6 +249,14 @@ def test_articles_after_long_menus_are_learnt():
         main_text.train(["<p>no article</p>"])
 
 
+@pytest.mark.parametrize(
+    "hidden",
+    ["<svg class='icon'/>", "<svg><path d='M0'/></svg>", "<svg><path d='M0'>", "<div><svg><g></div>", "<svg><foreignObject><p>x</p></foreignObject></svg>", "<iframe src='x' />", "<select><option>x<input>"],
+)
+def test_text_after_hidden_elements_stays(hidden):
+    assert [b.text for b in main_text.blocks(f"<div>{hidden}<p>one</p><p>two</p></div>")] == ["one", "two"]
+
+
 def test_quality_statistics_equal_a_scan(spark, odd, empty):
     docs = [*((i, t) for i, t, *_ in odd_rows()), (90, "a b c d a b c x\na b\na b\n \n \n"), (91, "z " * 500)]
     want = []
