@@ -24,6 +24,7 @@ radix; both are bounded however large the corpus and however common a token.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from array import array
@@ -36,6 +37,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -43,30 +45,36 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from routewise.llm.storage import read_table, stored
-from routewise.llm.wordpieces import Memo, _byte_letters
+from routewise.llm.wordpieces import _byte_letters
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 # Parts that pairs are dealt to, by the remainder of the first id.
 RADICES = 128
-# Tokens of a block, runs merged at a time, and words remembered for each tokenizer.
+# Tokens of a block, runs merged at a time, words remembered, and texts encoded together.
 BLOCK_TOKENS = 2_000_000
 FAN_IN = 64
-MEMO_WORDS = 150_000
+MEMO_WORDS = 400_000
+ROWS_AT_ONCE = 500
 # Groups with more links than this are counted by distinct ids, not link by link.
 MANY_LINKS = 4096
 
 # White space that isn't a single space between two words; both tokenizers may join it to its neighbours.
 _LOOSE_SPACE = re.compile(r" \s|\s\Z")
+# Characters whose classes are the same in every version of Unicode that the libraries know.
+_PLAIN = re.compile(r"[\x00-\u024f]*")
+# How byte-level tokenizers split a text before they merge.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
 class PairEncoder:
-    """Encodes a text, with a space before it, by both tokenizers.
+    """Encodes texts, with a space before each, by both tokenizers.
 
     No token of either reaches over a single space into the next word, so a
-    text's tokens are those of its words, and words repeat.
+    text's tokens are those of its words.  Words repeat: new ones are encoded
+    together, and their tokens are remembered.
     """
 
     def __init__(self, byte_spec: str, piece_model: bytes):
@@ -74,10 +82,11 @@ class PairEncoder:
         self._bytes.encode_special_tokens = True
         self._pieces = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         byte_of = {letter: byte for byte, letter in _byte_letters().items()}
-        special = {k: x.content for k, x in self._bytes.get_added_tokens_decoder().items()}
+        special = self._bytes.get_added_tokens_decoder()
         self.left = [b""] * self._bytes.get_vocab_size()
         for token, k in self._bytes.get_vocab().items():
             self.left[k] = token.encode() if k in special else bytes(byte_of[x] for x in token)
+        self._fast = self._ranked(json.loads(byte_spec), special)
         self.right = []
         for k in range(self._pieces.get_piece_size()):
             piece = self._pieces.id_to_piece(k)
@@ -85,30 +94,43 @@ class PairEncoder:
             self.right.append(bytes([int(byte[1], 16)]) if byte else piece.replace("▁", " ").encode())
         whole = all("▁" not in self._pieces.id_to_piece(k).lstrip("▁") for k in range(len(self.right)))
         self._loose = _LOOSE_SPACE if whole else re.compile("")
-        self._of_word = (Memo(self.encode_left, MEMO_WORDS), Memo(self.encode_right, MEMO_WORDS))
-
-    def encode_left(self, text: str) -> bytes | None:
-        """Ids by the byte-level tokenizer as 32-bit integers; None if they spell something else."""
-        ids = self._bytes.encode(" " + text, add_special_tokens=False).ids
-        return array("I", ids).tobytes() if b"".join([self.left[x] for x in ids]) == (" " + text).encode() else None
-
-    def encode_right(self, text: str) -> bytes | None:
-        """Ids by the piece tokenizer, which puts the space before the text itself."""
-        ids = self._pieces.encode(text)
-        return array("I", ids).tobytes() if b"".join([self.right[x] for x in ids]) == (" " + text).encode() else None
-
-    def encode(self, text: str | None) -> tuple[bytes, bytes]:
-        """Ids by both tokenizers; none for an empty text and for one that either doesn't give back byte by byte."""
-        if not text:
-            return b"", b""
-        if self._loose.search(" " + text):
-            found = [[self.encode_left(text)], [self.encode_right(text)]]
-        else:
-            words = text.split(" ")
-            found = [list(map(memo.__getitem__, words)) for memo in self._of_word]
-        if None in found[0] or None in found[1]:
-            return b"", b""
-        return b"".join(found[0]), b"".join(found[1])
+        self._of_word: dict[str, tuple[bytes, bytes] | None] = {}
+
+    def _ranked(self, spec: dict, special: dict) -> tiktoken.Encoding | None:
+        """The same tokenizer for a faster library, if ids follow the order of merges and the split is the usual one."""
+        steps = spec["pre_tokenizer"]
+        merged = ["".join(x) if isinstance(x, list) else x.replace(" ", "") for x in spec["model"]["merges"]]
+        ids = [spec["model"]["vocab"][x] for x in merged]
+        if spec["normalizer"] or steps["type"] != "ByteLevel" or not steps["use_regex"] or ids != sorted(ids) or len({*ids}) != len(ids):
+            return None
+        ranks = {token: k for k, token in enumerate(self.left) if k not in special}
+        return tiktoken.Encoding("ranked", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def _encode(self, texts: list[str]) -> list[tuple[bytes, bytes] | None]:
+        """Ids by both tokenizers as 32-bit integers; None for a text that either doesn't give back byte by byte."""
+        found = []
+        for text, right in zip(texts, self._pieces.encode(texts, num_threads=1)):
+            spaced = " " + text
+            if self._fast and _PLAIN.fullmatch(text):
+                left = self._fast.encode_ordinary(spaced)
+            else:
+                left = self._bytes.encode(spaced, add_special_tokens=False).ids
+            same = b"".join([self.left[x] for x in left]) == b"".join([self.right[x] for x in right]) == spaced.encode()
+            found.append((array("I", left).tobytes(), array("I", right).tobytes()) if same else None)
+        return found
+
+    def encode(self, texts: list[str | None]) -> list[tuple[bytes, bytes]]:
+        """Ids of each text by both tokenizers; none for a null or empty text and for one that either alters."""
+        words = [text.split(" ") if text and not self._loose.search(" " + text) else None for text in texts]
+        if len(self._of_word) > MEMO_WORDS:
+            self._of_word = {}
+        new = list({x for split in words if split for x in split}.difference(self._of_word))
+        self._of_word.update(zip(new, self._encode(new)))
+        found = []
+        for text, split in zip(texts, words):
+            tokens = [self._of_word[x] for x in split] if split else self._encode([text]) if text else []
+            found.append((b"", b"") if None in tokens else (b"".join([x for x, _ in tokens]), b"".join([x for _, x in tokens])))
+        return found
 
 
 class Aligner:
@@ -263,12 +285,14 @@ def _encode_blocks(byte_spec, piece_model, doc_id_type: pa.DataType | None = Non
                 radix, first, run = zip(*parts)
                 yield rows(len(parts), {"block": np.full(len(parts), block), "radix": radix, "first": first, "run": run})
 
-        for batch in batches:
-            types[1] = batch.schema.field(0).type
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                keys.append(key)
-                texts.append(encoder.encode(text.as_py()))
-                held += len(texts[-1][0]) // 4
+        for whole in batches:
+            types[1] = whole.schema.field(0).type
+            for at in range(0, whole.num_rows, ROWS_AT_ONCE):
+                batch = whole.slice(at, ROWS_AT_ONCE)
+                found = encoder.encode(batch.column(1).to_pylist())
+                keys += batch.column(0).to_pylist()
+                texts += found
+                held += sum(len(x) // 4 for x, _ in found)
                 if held >= BLOCK_TOKENS or len(keys) >= BLOCK_TOKENS // 20:
                     yield from close()
                     block, held = block + 1, 0

@@ -91,7 +91,7 @@ def test_alignment_equals_a_count_link_by_link(spark, monkeypatch, block, many):
         return
     with open(FILES[0], encoding="utf-8") as spec, open(FILES[1], "rb") as model:
         encoder = token_alignment.PairEncoder(spec.read(), model.read())
-    columns, _, _ = token_alignment.Aligner(encoder).align([encoder.encode(x) for x in texts])
+    columns, _, _ = token_alignment.Aligner(encoder).align(encoder.encode(texts))
     assert [(int(n), s) for n, s in zip(columns["n_links"], columns["groups_sha256"])] == [(x[3], x[6]) for x in expected.values()]
     assert sum(sum(x) for x in columns["times"].to_pylist()) == sum(x[3] for x in expected.values())
 
