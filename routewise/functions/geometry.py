@@ -158,3 +158,18 @@ def planar_length(points: str | Column) -> Column:
         lambda u, v: F.hypot(v["x"] - u["x"], v["y"] - u["y"]),
     )
     return F.aggregate(steps, F.lit(0.0), lambda acc, d: acc + d)
+
+
+# Mean radius of the earth in metres, for distances on a sphere.
+EARTH_RADIUS_M = 6_371_000.0
+
+
+def great_circle_m(x0: str | Column, y0: str | Column, x1: str | Column, y1: str | Column) -> Column:
+    """Metres between two points given in degrees, along the surface of a sphere.
+
+    Exchanging the points gives exactly the same number.
+    """
+    lon = F.sin(F.radians(col(x1) - col(x0)) / 2)
+    lat = F.sin(F.radians(col(y1) - col(y0)) / 2)
+    h = lat * lat + F.cos(F.radians(col(y0))) * F.cos(F.radians(col(y1))) * lon * lon
+    return F.lit(2 * EARTH_RADIUS_M) * F.asin(F.sqrt(F.least(h, F.lit(1.0))))

@@ -54,10 +54,12 @@ def unshared_length(
     ``a_lines`` and ``b_lines`` each hold one line per ``key``; line A of a key
     is compared with line B of the same key.  A stretch of A counts as shared
     when an edge of B lies on it within ``tol`` (in either travel direction);
-    a single crossing point removes nothing.  The result is not symmetric.
+    a single crossing point removes nothing.  A stretch that A itself travels
+    more than once counts once.  The result is not symmetric.
 
-    Steps: explode both lines to edges; replicate edges to grid cells of size
-    ``cell`` and join A and B edges on (key, cell); keep each A-B edge pair
+    Steps: explode both lines to edges, and let A's own earlier edges cover
+    later ones as B's edges do; replicate edges to grid cells of size
+    ``cell`` and join A and covering edges on (key, cell); keep each A-B edge pair
     once, in the cell holding the lower corner of their box overlap; keep B
     edges whose ends both lie within ``tol`` of the line through the A edge
     and clip them to an interval of the A edge; merge the intervals of each A
@@ -66,7 +68,8 @@ def unshared_length(
     a_edges = line_edges(a_lines, key, points).withColumn(
         "len", F.hypot(F.col("x1") - F.col("x0"), F.col("y1") - F.col("y0"))
     )
-    b_edges = line_edges(b_lines, key, points)
+    # An edge covers those after it: all of A for an edge of B.
+    b_edges = line_edges(b_lines, key, points).withColumn("edge", F.lit(0)).unionByName(a_edges.drop("len"))
     a_cells = _with_cells(a_edges.where(F.col("len") > 0), cell, tol).alias("a")
     b_cells = _with_cells(b_edges, cell, tol).alias("b")
 
@@ -74,7 +77,8 @@ def unshared_length(
         b_cells,
         (F.col(f"a.{key}") == F.col(f"b.{key}"))
         & (F.col("a.cx") == F.col("b.cx"))
-        & (F.col("a.cy") == F.col("b.cy")),
+        & (F.col("a.cy") == F.col("b.cy"))
+        & (F.col("b.edge") < F.col("a.edge")),
     ).where(
         (F.col("a.bx0") <= F.col("b.bx1"))
         & (F.col("b.bx0") <= F.col("a.bx1"))

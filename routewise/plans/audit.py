@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from routewise.functions.scalars import LOCAL_ZONE, speed_kmh, to_local, utc_date
 from routewise.operators.relational import (
+    counts_by,
     distinct_measurements,
     measurement_copies,
     rank_by_count,
     semi_join,
 )
+from routewise.operators.source_sets import source_sets
 from routewise.operators.time_bins import time_histogram as _time_histogram
 from routewise.plans.common import DISTINCT_MEASUREMENTS_CTE
 from routewise.session import materialize
@@ -301,6 +303,37 @@ SELECT r.source, r.n, s.n_distinct FROM r JOIN s USING (source)
 """
 
 
+def project_sources(obs: DataFrame) -> DataFrame:
+    """Raw rows, distinct measurements and those no other source has, for each project and source.
+
+    ``n_only`` is what would be lost with the source.  The raw rows come from a
+    count of their own, which reads two columns.
+    """
+    sets = source_sets(obs, ["project"])
+    held = (
+        sets.select("project", F.explode("sources").alias("source"), "n", (F.size("sources") == 1).alias("alone"))
+        .groupBy("project", "source")
+        .agg(F.sum("n").alias("n_distinct"), F.sum(F.when(F.col("alone"), F.col("n")).otherwise(0)).alias("n_only"))
+    )
+    raw = counts_by(obs, ["project", "source"]).select(F.col("project").alias("_p"), F.col("source").alias("_s"), "n")
+    same = held["project"].eqNullSafe(raw["_p"]) & held["source"].eqNullSafe(raw["_s"])
+    return held.join(raw, same).select("project", "source", "n", "n_distinct", "n_only")
+
+
+def project_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return project_sources(Archive(spark, data_dir).observations)
+
+
+PROJECT_SOURCES_SQL = """
+WITH s AS (SELECT project, route_id, ts, time_s, length_m, day_type, status, source, count(*) AS copies
+           FROM observations GROUP BY ALL),
+k AS (SELECT *, count(*) OVER (PARTITION BY project, route_id, ts, time_s, length_m, day_type, status) AS holders FROM s)
+SELECT project, source, CAST(sum(copies) AS BIGINT) AS n, count(*) AS n_distinct,
+       count(*) FILTER (WHERE holders = 1) AS n_only
+FROM k GROUP BY project, source
+"""
+
+
 def source_spans(obs: DataFrame) -> DataFrame:
     """Time range, projects, raw rows and distinct measurements of each source.
 

@@ -31,7 +31,7 @@ from routewise.functions.scalars import (
 from routewise.operators.clustering import density_clusters
 from routewise.operators.relational import distinct_measurements
 from routewise.plans.calendar import day_type_calendar
-from routewise.plans.common import DISTINCT_MEASUREMENTS_CTE, output_dir
+from routewise.plans.common import DISTINCT_MEASUREMENTS_CTE, publish_table
 from routewise.sources import files
 from routewise.session import materialize
 from routewise.sources.tables import Archive
@@ -79,10 +79,10 @@ def travel_times(
 
 def travel_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish travel times as CSV (header, NA for missing, rows in time order)."""
-    published = travel_times(Archive(spark, data_dir).observations)
-    path = output_dir(spark, "travel_times", data_dir)
-    files.write_csv(published.orderBy(F.asc_nulls_last("ts")).drop("ts"), path)
-    return published.drop("ts")
+    rows = travel_times(Archive(spark, data_dir).observations)
+    in_order = rows.orderBy(F.asc_nulls_last("ts")).drop("ts")
+    publish_table(spark, "travel_times", data_dir, lambda to: files.write_csv(in_order, to))
+    return rows.drop("ts")
 
 
 TRAVEL_TIMES_SQL = f"""
@@ -602,3 +602,49 @@ WITH s AS ({VARIANT_SERIES_SQL}),
 c AS (SELECT segment_id, direction, CAST(ts AS DATE) AS date, variant, count(*) AS n FROM s GROUP BY ALL)
 SELECT *, CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY segment_id, direction, date) AS share FROM c
 """
+
+
+def two_way_map(obs: DataFrame, links: DataFrame, routes: DataFrame, offset: int = DIRECTION_OFFSET) -> DataFrame:
+    """Each direction-1 link line with the names and the hourly speeds of both its directions.
+
+    Speeds are those of ordinary working days by UTC hour.  A profile has at most
+    one entry for each hour of five weekdays, so the nested lists stay small
+    however long the history is.  Directions without names or measurements have
+    NULL lists.
+    """
+    rows = _profile_rows(obs).where(F.col("day_type") == ORDINARY_DAY)
+    entry = F.struct("weekday", "hour", speed_kmh(F.coalesce("length_m_sum", F.lit(0)), "time_s_sum").alias("speed_kmh"))
+    profiles = _profile_sums(rows, ["route_id", *_hour_weekday()]).groupBy("route_id").agg(F.sort_array(F.collect_list(entry)).alias("profile"))
+    named = routes.where((F.col("table_name") == "trips_all") & (F.col("project") == INTERCITY) & F.col("route_name").isNotNull())
+    names = named.groupBy("route_id").agg(F.sort_array(F.collect_set("route_name")).alias("names"))
+    found = profiles.join(names, "route_id", "full")
+
+    def side(d: int) -> DataFrame:
+        link = (F.col("route_id") - (d - 1) * offset).alias("link_id")
+        return found.select(link, F.col("names").alias(f"names_d{d}"), F.col("profile").alias(f"profile_d{d}"))
+
+    one_way = links.where(F.col("layer") == "dir1").select("link_id", "wkt")
+    both = one_way.join(side(1), "link_id", "left").join(side(2), "link_id", "left")
+    return both.select("link_id", "wkt", "names_d1", "names_d2", "profile_d1", "profile_d2")
+
+
+def two_way_map_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = Archive(spark, data_dir)
+    return two_way_map(a.observations, a.links, a.routes)
+
+
+TWO_WAY_MAP_SQL = f"""
+WITH {DISTINCT_MEASUREMENTS_CTE},
+c AS (SELECT route_id, CAST(dayofweek(ts) + 1 AS INTEGER) AS weekday, CAST(hour(ts) AS INTEGER) AS hour,
+             coalesce(sum(length_m), 0) AS length, coalesce(sum(time_s), 0) AS time
+      FROM m WHERE project = 'intercity' AND day_type = 1 AND dayofweek(ts) BETWEEN 0 AND 4 GROUP BY ALL),
+p AS (SELECT route_id, list(struct_pack(weekday := weekday, hour := hour,
+               speed_kmh := CASE WHEN time <> 0 THEN CAST(3.6 AS DOUBLE) * length / time END) ORDER BY weekday, hour) AS profile
+      FROM c GROUP BY route_id),
+n AS (SELECT route_id, list(DISTINCT route_name ORDER BY route_name) AS names FROM routes
+      WHERE table_name = 'trips_all' AND project = 'intercity' AND route_name IS NOT NULL GROUP BY route_id)
+SELECT l.link_id, l.wkt, n1.names AS names_d1, n2.names AS names_d2, p1.profile AS profile_d1, p2.profile AS profile_d2
+FROM links l LEFT JOIN n n1 ON n1.route_id = l.link_id LEFT JOIN n n2 ON n2.route_id = l.link_id + 200
+             LEFT JOIN p p1 ON p1.route_id = l.link_id LEFT JOIN p p2 ON p2.route_id = l.link_id + 200
+WHERE l.layer = 'dir1'
+"""

@@ -14,9 +14,10 @@ from pyspark.sql import types as T
 
 from routewise.functions.scalars import INTEGER_PATTERN, DECIMAL_PATTERN, lat_lon
 from routewise.operators.relational import anti_join, distinct_measurements, flag_membership
-from routewise.plans.common import DISTINCT_MEASUREMENTS_CTE, output_dir
+from routewise.plans.common import DISTINCT_MEASUREMENTS_CTE, publish_table
 from routewise.sources import files
-from routewise.sources.tables import Archive
+from routewise.sources.exports import SourceRead, read_sources
+from routewise.sources.tables import ROUTES, Archive
 
 ROUTE_COLUMNS = ["table_name", "project", "matrix_project", "route_id", "route_name", "origin", "destination"]
 CONSOLIDATED_ROUTES = T.StructType(
@@ -67,8 +68,8 @@ def consolidate_metadata(routes: DataFrame) -> DataFrame:
 
 def consolidate_metadata_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the consolidated route table and return it."""
-    path = output_dir(spark, "consolidated_routes", data_dir)
-    files.write_table(consolidate_metadata(Archive(spark, data_dir).routes), path)
+    rows = consolidate_metadata(Archive(spark, data_dir).routes)
+    path = publish_table(spark, "consolidated_routes", data_dir, lambda to: files.write_table(rows, to))
     return files.read_table(spark, path, CONSOLIDATED_ROUTES)
 
 
@@ -416,3 +417,50 @@ o AS (SELECT DISTINCT project AS obs_project, lower(regexp_replace(project, '^\s
       FROM observations WHERE project IS NOT NULL)
 SELECT meta_project, obs_project, n_meta_rows FROM m JOIN o USING (norm) WHERE meta_project <> obs_project
 """
+
+
+def recover_route_metadata(obs: DataFrame, routes: DataFrame) -> DataFrame:
+    """Endpoints that any route table or source declares for the routes their own source doesn't describe.
+
+    A description matches if the route id is equal and the project is equal
+    after trimming and lower-casing.  One row for each orphan and declared pair
+    of texts, with the number of sources that declare it; an orphan that nobody
+    describes keeps one row without endpoints.
+    """
+    described = (
+        routes.where(F.col("matrix_project").isNull() & F.col("origin").isNotNull() & F.col("destination").isNotNull())
+        .groupBy(_normal_form("project").alias("_name"), F.col("route_id").alias("_route"), "origin", "destination")
+        .agg(F.count_distinct("source").alias("_sources"))
+    )
+    orphans = orphan_routes(obs, routes).withColumn("_own_name", _normal_form("project"))
+    same = orphans["_own_name"].eqNullSafe(described["_name"]) & orphans["route_id"].eqNullSafe(described["_route"])
+    return orphans.join(described, same, "left").select(
+        "project", "route_id", "source", "origin", "destination", F.coalesce("_sources", F.lit(0)).alias("n_sources")
+    )
+
+
+def recover_route_metadata_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    a = Archive(spark, data_dir)
+    return recover_route_metadata(a.observations, a.routes)
+
+
+RECOVER_ROUTE_METADATA_SQL = rf"""
+WITH o AS ({ORPHAN_ROUTES_SQL.replace("WITH o AS", "WITH w AS").replace("SELECT * FROM o", "SELECT * FROM w o")}),
+d AS (SELECT lower(regexp_replace(project, '^\s+|\s+$', '', 'g')) AS name, route_id, origin, destination,
+             count(DISTINCT source) AS n
+      FROM routes WHERE matrix_project IS NULL AND origin IS NOT NULL AND destination IS NOT NULL GROUP BY ALL)
+SELECT o.project, o.route_id, o.source, d.origin, d.destination, coalesce(d.n, 0) AS n_sources
+FROM o LEFT JOIN d ON d.name = lower(regexp_replace(o.project, '^\s+|\s+$', '', 'g'))
+                  AND d.route_id IS NOT DISTINCT FROM o.route_id
+"""
+
+
+def consolidate_exports(spark: SparkSession, root: str, tables: list[str]) -> SourceRead:
+    """Merge the route tables that each source exported on its own into one table with the archive's columns.
+
+    Also reports, for each source and table, whether it was read, empty or missing.
+    """
+    read = read_sources(spark, root, tables)
+    types = {f.name: f.dataType for f in ROUTES.fields}
+    columns = [(F.col(c) if c in read.rows.columns else F.lit(None)).cast(t).alias(c) for c, t in types.items()]
+    return SourceRead(read.rows.select(*columns), read.report)

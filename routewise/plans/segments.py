@@ -25,9 +25,9 @@ from routewise.functions.scalars import (
     segment_of,
 )
 from routewise.operators.lines import unshared_length
-from routewise.plans.common import output_dir
+from routewise.plans.common import publish_table
 from routewise.sources import files
-from routewise.sources.tables import Archive
+from routewise.sources.tables import MANUAL, Archive
 
 INTERCITY = "intercity"
 
@@ -96,11 +96,31 @@ def build_segments(links: DataFrame, routes: DataFrame, manual: DataFrame) -> Da
     )
 
 
-def build_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the layer; overwrite the published layer (direction 1) as UTF-8 CSV with WKT."""
+# Encoding of the hand-kept attribute file, which is edited on Hebrew Windows.
+MANUAL_ENCODING = "cp1255"
+
+
+def read_manual_file(spark: SparkSession, path: str) -> DataFrame:
+    """The hand-kept segment attributes as typed, from their CSV file; blanks around texts and empty texts are dropped."""
+    rows = files.read_csv_in(spark, path, MANUAL, MANUAL_ENCODING)
+    texts = [f.name for f in MANUAL.fields if f.name != "segment_id"]
+    return rows.withColumns({c: F.nullif(F.nullif(F.trim(c), F.lit("")), F.lit(files.CSV_NULL)) for c in texts})
+
+
+def load_manual_attributes(spark: SparkSession, path: str) -> DataFrame:
+    """The hand-kept segment attributes with the road as a number, one row for each row of the file."""
+    return read_manual_file(spark, path).withColumn("road", parse_int_truncating("road"))
+
+
+def build_segments_job(spark: SparkSession, data_dir: str, manual_file: str | None = None) -> DataFrame:
+    """Build the layer; its direction 1 replaces the published layer, as UTF-8 CSV with WKT.
+
+    The hand-kept attributes come from ``manual_file``, or from the archive's table without it.
+    """
     a = Archive(spark, data_dir)
-    layer = build_segments(a.links, a.routes, a.manual)
-    files.write_csv(layer.where(F.col("direction") == 1), output_dir(spark, "segment_layer", data_dir))
+    layer = build_segments(a.links, a.routes, read_manual_file(spark, manual_file) if manual_file else a.manual)
+    one_way = layer.where(F.col("direction") == 1)
+    publish_table(spark, "segment_layer", data_dir, lambda to: files.write_csv(one_way, to))
     return layer
 
 
@@ -238,6 +258,39 @@ def check_link_endpoints_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_link_endpoints(a.links, a.routes)
 
 
+def endpoint_axis_order(layer: DataFrame) -> DataFrame:
+    """Whether each segment's declared endpoints fit its line as written, or with x and y exchanged.
+
+    ``gap`` and ``gap_swapped`` are the greatest differences in degrees between
+    the line's ends and the declared ones, read either way.  The smaller one
+    decides ``axis_order``: ``xy``, ``yx``, or ``either`` if they are equal.
+    """
+    start, end = F.get("points", 0), F.element_at("points", -1)
+    declared = ["origin_x", "origin_y", "destination_x", "destination_y"]
+
+    def gap(*line: F.Column) -> F.Column:
+        known = F.col("points").isNotNull()
+        for c in declared:
+            known &= F.col(c).isNotNull()
+        return F.when(known, F.greatest(*[F.abs(a - F.col(b)) for a, b in zip(line, declared)]))
+
+    gaps = layer.withColumn("points", linestring_points("wkt")).select(
+        "segment_id",
+        gap(start["x"], start["y"], end["x"], end["y"]).alias("gap"),
+        gap(start["y"], start["x"], end["y"], end["x"]).alias("gap_swapped"),
+    )
+    order = (
+        F.when(F.col("gap") < F.col("gap_swapped"), "xy")
+        .when(F.col("gap") > F.col("gap_swapped"), "yx")
+        .when(F.col("gap") == F.col("gap_swapped"), "either")
+    )
+    return gaps.withColumn("axis_order", order)
+
+
+def endpoint_axis_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return endpoint_axis_order(Archive(spark, data_dir).segment_layer)
+
+
 def direction_asymmetry(
     links: DataFrame, offset: int = DIRECTION_OFFSET, tol: float = SHARED_TOLERANCE_M
 ) -> DataFrame:
@@ -325,3 +378,15 @@ d AS (SELECT s.segment_id, se.sx - s.origin_x AS tst1, se.sy - s.origin_y AS tst
       FROM segment_layer s JOIN se ON se.link_id = s.segment_id)
 {_long_sql("segment_id")}
 """
+
+ENDPOINT_AXIS_ORDER_SQL = f"""
+WITH links AS (SELECT segment_id AS link_id, wkt, 'layer' AS layer FROM segment_layer), {_LINES_SQL}, {_ENDS_SQL},
+g AS (SELECT s.segment_id,
+             CASE WHEN se.sx + s.origin_x + s.origin_y + s.destination_x + s.destination_y IS NOT NULL THEN
+               greatest(abs(sx - origin_x), abs(sy - origin_y), abs(ex - destination_x), abs(ey - destination_y)) END AS gap,
+             CASE WHEN se.sx + s.origin_x + s.origin_y + s.destination_x + s.destination_y IS NOT NULL THEN
+               greatest(abs(sy - origin_x), abs(sx - origin_y), abs(ey - destination_x), abs(ex - destination_y)) END AS gap_swapped
+      FROM segment_layer s LEFT JOIN se ON se.link_id = s.segment_id)
+SELECT *, CASE WHEN gap < gap_swapped THEN 'xy' WHEN gap > gap_swapped THEN 'yx' WHEN gap = gap_swapped THEN 'either' END AS axis_order
+FROM g
+"""

@@ -13,14 +13,14 @@ def test_reads_every_source_and_reports_skips(spark, scratch):
     # The source exports below are made up for the test.
     root = f"{scratch}/archive"
     spark.createDataFrame([(1, 12, "a")], "route_id bigint, route_name int, origin string").write.parquet(
-        f"{root}/A/trips"
+        f"{root}/source=A/table_name=trips"
     )
     spark.createDataFrame([(2, "12.0", "b"), (3, "מסלול", None)], "route_id bigint, route_name string, origin string").write.parquet(
-        f"{root}/B/trips"
+        f"{root}/source=B/table_name=trips"
     )
-    spark.createDataFrame([], "route_id bigint, route_name double").write.parquet(f"{root}/C/trips")
-    spark.createDataFrame([(1,)], "x int").write.parquet(f"{root}/D/calendar")
-    result = read_sources(spark, root, "trips")
+    spark.createDataFrame([], "route_id bigint, route_name double").write.parquet(f"{root}/source=C/table_name=trips")
+    spark.createDataFrame([(1,)], "x int").write.parquet(f"{root}/source=D/table_name=calendar")
+    result = read_sources(spark, root, ["trips"])
     report = {r.source: r.status for r in result.report.collect()}
     assert report == {"A": "read", "B": "read", "C": "empty", "D": "missing"}
     assert dict(result.rows.dtypes)["route_name"] == "string"
