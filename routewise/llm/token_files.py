@@ -14,11 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from routewise.llm.storage import new_folder, read_table
+from routewise.llm.storage import new_folder, read_table, stored
 from routewise.llm.wordpieces import default_tokenizer, encoder, read_spec
 
 # The id that ends each document.
@@ -50,27 +51,41 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     alone.  Rows that share a ``doc_id`` are all kept, next to each other; a
     null ``doc_id`` comes first.  An existing ``path`` is refused.
     """
+    # Texts are encoded where they are read and stored as ids.  Finding the ranges
+    # and sorting then handle ids alone, and no text is encoded twice.
+    tokens = stored(encode_documents(docs, tokenizer, end_id), "token-ids")
+    ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered.mapInArrow(_numbered, _schema(docs.schema["doc_id"].dataType.simpleString())).write.options(**ORC_OPTIONS).orc(path)
+
+
+def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+    """Every document's ``doc_id`` and token ``ids``, closed by ``end_id``."""
     spec = docs.sparkSession.sparkContext.broadcast(read_spec(tokenizer))
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part, start = encoder(spec.value), TaskContext.get().partitionId(), 0
+        words = encoder(spec.value)
         for whole in batches:
             for at in range(0, whole.num_rows, ROWS_AT_ONCE):
                 batch = whole.slice(at, ROWS_AT_ONCE)
                 texts = [words.encode(x) + end for x in batch.column(1).to_pylist()]
-                sizes = np.array([len(x) // 4 for x in texts], np.int64)
-                ends = np.cumsum(sizes)
+                ends = np.cumsum([0, *(len(x) // 4 for x in texts)]).astype(np.int32)
                 ids = pa.array(np.frombuffer(b"".join(texts), "<i4"), pa.int32())
-                lists = pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), ids)
-                columns = [np.full(len(sizes), part, np.int32), batch.column(0), start + ends - sizes, sizes, lists]
-                start += int(ends[-1])
-                yield pa.RecordBatch.from_arrays([pa.array(x) if isinstance(x, np.ndarray) else x for x in columns], ["part", "doc_id", "part_start", "n_tokens", "ids"])
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(ends, ids)], ["doc_id", "ids"])
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    tokens = ordered.mapInArrow(encode, _schema(doc_id))
-    tokens.write.options(**ORC_OPTIONS).orc(path)
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {doc_id}, ids array<int>")
+
+
+def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the number of the task's part, and the place of each document in it."""
+    part, start = TaskContext.get().partitionId(), 0
+    for batch in batches:
+        sizes = pc.cast(pc.list_value_length(batch.column(1)), pa.int64()).to_numpy()
+        ends = start + np.cumsum(sizes)
+        columns = [pa.array(x) for x in (np.full(len(sizes), part, np.int32), ends - sizes, sizes)]
+        yield pa.RecordBatch.from_arrays([columns[0], batch.column(0), *columns[1:], batch.column(1)], ["part", "doc_id", "part_start", "n_tokens", "ids"])
+        start = int(ends[-1]) if len(ends) else start
 
 
 def read_token_files(spark: SparkSession, path: str, doc_id_type: str = "long") -> DataFrame:

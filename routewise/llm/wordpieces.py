@@ -86,9 +86,15 @@ class WordPieces:
         self._special = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self._split = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self._letters = _byte_letters()
+        # Most words are letters with a mark at most, which this kind of tokenizer parts from them.
+        parted = all(self._split.findall("ab" + mark) == ["ab", *mark] for mark in ("", *",.;:!?"))
+        self._simple = re.compile("([A-Za-z]+)([,.;:!?]?)" if parted else "(?!)")
 
     def pieces(self, word: str) -> list[str]:
         """Pieces in byte letters; a special token inside the word is a piece of its own, with its own text."""
+        if simple := self._simple.fullmatch(word):
+            letters, mark = simple.groups()
+            return [letters.lower(), mark] if mark else [letters.lower()]
         if self._special and "<" in word and self._special.search(word):
             found = []
             for part in self._special.split(word):
