@@ -15,6 +15,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -38,7 +39,8 @@ BATCH_BLOCKS = 20_000
 PATH_BUCKETS, WORD_BUCKETS, HIDDEN = 256, 64, 12
 INPUTS = PATH_BUCKETS + WORD_BUCKETS + 4
 
-_PART = re.compile(r"""<!--.*?(?:-->|\Z)|<![^>]*>|<\?[^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|([^<]+|<)""", re.S)
+_PART = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)|<[!?]|([^<]+|<)""", re.S)
+_QUOTE_OR_END = re.compile(r"""["'>]""")
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
 # Elements whose content is never text of the page.
@@ -51,6 +53,8 @@ ENDS_DRAWING = frozenset(
 HOLDS_HTML = frozenset(("foreignobject", "desc", "title"))
 # Elements that don't end a block of text, and those without content.
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+# Elements nested deeper than this lie side by side, as in browsers.
+DEEPEST = 512
 VOID = frozenset("area base br col embed hr img input link meta param source track".split())
 
 # Element and class names that usually hold an article, and its surroundings.
@@ -70,12 +74,60 @@ class Block:
     linked: int
 
 
+class _Reader:
+    """Reads a page part by part, in time proportional to its length however broken its tags are."""
+
+    def __init__(self, page: str):
+        self._page = page
+        self._last_end = page.rfind(">")
+        self._searched, self._found = 0, -1
+        # Quotes from which no way leads to the end of a tag.
+        self._dead: set[int] = set()
+
+    def _quote_or_end(self, at: int) -> int:
+        """Where the next quote or end of a tag stands; the last answer is used again while it holds."""
+        if not self._searched <= at <= self._found:
+            found = _QUOTE_OR_END.search(self._page, at)
+            self._searched, self._found = at, found.start() if found else len(self._page)
+        return self._found
+
+    def _end_of_tag(self, at: int) -> int | None:
+        """The ``>`` that ends the tag whose name ends at ``at``; one in a quoted value doesn't."""
+        passed = []
+        while at <= self._last_end:
+            k = self._quote_or_end(at)
+            if k < len(self._page) and self._page[k] == ">":
+                return k
+            passed.append(k)
+            closing = -1 if k in self._dead or k == len(self._page) else self._page.find(self._page[k], k + 1)
+            if closing < 0:
+                break
+            at = closing + 1
+        self._dead.update(passed)
+        return None
+
+    def read(self, at: int) -> tuple[int, str, str, str, str]:
+        """The part at ``at``: where it ends, and a tag's slash, name and attributes, or a text."""
+        part = _PART.match(self._page, at)
+        ending, name, text = part.groups(default="")
+        if name:
+            end = self._end_of_tag(part.end())
+            return (at + 1, "", "", "", "<") if end is None else (end + 1, ending, name, self._page[part.end() : end], "")
+        if part.end() == at + 2 and not text:
+            end = self._page.find(">", at) if at <= self._last_end else -1
+            return (at + 1, "", "", "", "<") if end < 0 else (end + 1, "", "", "", "")
+        return part.end(), "", "", "", text
+
+
 def _closes_itself(attributes: str) -> bool:
     """Whether a tag ends in a slash that isn't part of an unquoted value."""
-    return attributes.endswith("/") and not re.search(r"""=\s*[^\s"'>]+/$""", attributes)
+    if not attributes.endswith("/"):
+        return False
+    last = re.split(r"""[\s"'>]""", attributes)[-1]
+    return "=" not in last[:-2] and not (len(last) > 1 and attributes[: -len(last)].rstrip().endswith("="))
 
 
-def _end_of_hidden(page: str, at: int, name: str, around: set[str]) -> int:
+def _end_of_hidden(page: str, reader: _Reader, at: int, name: str, around: set[str]) -> int:
     """Where the hidden element ends whose content begins at ``at``, as HTML has it, also if its end tag is missing.
 
     ``around`` has the names of the elements that it stands in.
@@ -83,25 +135,33 @@ def _end_of_hidden(page: str, at: int, name: str, around: set[str]) -> int:
     if name != "svg":
         # Only another form field ends an open list of choices; the others go on to the end of the page.
         other = r"|(?=<(?:select|input|textarea)\b)" if name == "select" else ""
-        end = re.compile(rf"</{re.escape(name)}\b[^>]*>{other}", re.I).search(page, at)
+        end = re.compile(rf"</{re.escape(name)}\b{other}", re.I).search(page, at)
+        if end and end.group():
+            return page.find(">", end.end()) + 1 or len(page)
         return end.end() if end else len(page)
-    inside = ["svg"]
-    for match in _PART.finditer(page, at):
-        ending, tag, attributes, _ = match.groups()
+    inside, held = ["svg"], Counter(["svg"])
+    while at < len(page):
+        start = at
+        at, ending, tag, attributes, _ = reader.read(at)
         if not tag:
             continue
         tag = tag.lower()
-        if ending and tag in inside:
-            del inside[len(inside) - 1 - inside[::-1].index(tag) :]
+        if ending and held[tag]:
+            last = None
+            while last != tag:
+                last = inside.pop()
+                held[last] -= 1
             if not inside:
-                return match.end()
-        elif not HOLDS_HTML.isdisjoint(inside):
+                return at
+        elif any(held[x] for x in HOLDS_HTML):
             if not ending and tag not in VOID and not _closes_itself(attributes):
                 inside.append(tag)
+                held[tag] += 1
         elif tag in ENDS_DRAWING or ending and tag in around:
-            return match.start()
+            return start
         elif not ending and not _closes_itself(attributes):
             inside.append(tag)
+            held[tag] += 1
     return len(page)
 
 
@@ -120,9 +180,9 @@ def blocks(page: str | None) -> list[Block]:
         texts.clear()
         linked = 0
 
-    while match := _PART.match(page, at):
-        at = match.end()
-        ending, name, attributes, text = match.groups()
+    reader = _Reader(page)
+    while at < len(page):
+        at, ending, name, attributes, text = reader.read(at)
         if text:
             texts.append(text)
             linked += len(text) * in_link
@@ -132,7 +192,7 @@ def blocks(page: str | None) -> list[Block]:
         name = name.lower()
         if name in HIDDEN_ELEMENTS and not ending:
             if not _closes_itself(attributes):
-                at = _end_of_hidden(page, at, name, {x for x, _ in stack} | ({"a"} if in_link else set()))
+                at = _end_of_hidden(page, reader, at, name, {x for x, _ in stack} | ({"a"} if in_link else set()))
         elif name == "a":
             in_link = not ending
         elif name == "br":
@@ -147,7 +207,7 @@ def blocks(page: str | None) -> list[Block]:
             else:
                 if stack and stack[-1][0] == "p":  # a paragraph ends where the next block begins
                     stack.pop()
-                if name not in VOID and not attributes.endswith("/"):
+                if name not in VOID and not attributes.endswith("/") and len(stack) < DEEPEST:
                     named = " ".join("".join(x) for x in _NAMES.findall(attributes)).lower().split()
                     stack.append((name, (name, *(f".{x}" for x in named))))
     close()
@@ -289,10 +349,28 @@ def _marks(page: list[Block]) -> list[int] | None:
     return marks if any(marks) else None
 
 
+def made_up_pages(random: np.random.Generator, n: int = 40) -> list[str]:
+    """Pages of a usual layout, to learn from where no page tells its article from the rest."""
+
+    def words(most: int) -> str:
+        return " ".join("".join(random.choice([*"aeiounrst"], random.integers(2, 9))) for _ in range(random.integers(1, most))).capitalize()
+
+    pages = []
+    for _ in range(n):
+        menu = "".join(f"<li><a href='#'>{words(4)}</a></li>" for _ in range(random.integers(3, 20)))
+        article = "".join(f"<p>{words(80)}.</p>" for _ in range(random.integers(2, 15)))
+        comments = "".join(f"<div class='comment'><p>{words(20)}</p></div>" for _ in range(random.integers(0, 5)))
+        pages.append(
+            f"<body><header><p>{words(5)}</p></header><nav><ul>{menu}</ul></nav><main><h1>{words(10)}</h1>{article}</main>"
+            f"<aside><p>{words(15)}</p></aside><section class='comments'>{comments}</section><footer><p>{words(12)}</p></footer></body>"
+        )
+    return pages
+
+
 def train(pages: list[str]) -> Labeller:
     """Train a labeller on whole pages that have an ``article`` or ``main`` element; others are skipped.
 
-    Raises ``ValueError`` if there is no such page.
+    If there is no such page, it learns from made-up ones.
     """
     random = np.random.default_rng(1)
     inputs, marks, n_blocks = [], [], 0
@@ -317,7 +395,7 @@ def train(pages: list[str]) -> Labeller:
         inputs.append(vectors([b for b, _ in varied]))
         marks.append(np.array([m for _, m in varied]))
     if not inputs:
-        raise ValueError("no page to learn from: none has text in an article or main element")
+        return train(made_up_pages(random))
     labeller = Labeller()
     labeller.fit(inputs, marks)
     return labeller

@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 # Words remembered per process before it starts anew; bounds its memory.
-MEMO_WORDS = 400_000
+MEMO_WORDS = 800_000
 
 # White space that every tokenizer of this kind drops.  Other white space
 # stays inside a word here, and its tokenizer drops it there.
@@ -88,13 +88,16 @@ class WordPieces:
         self._letters = _byte_letters()
         # Most words are letters with a mark at most, which this kind of tokenizer parts from them.
         parted = all(self._split.findall("ab" + mark) == ["ab", *mark] for mark in ("", *",.;:!?"))
-        self._simple = re.compile("([A-Za-z]+)([,.;:!?]?)" if parted else "(?!)")
+        self._simple = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.;:!?]?)" if parted else "(?!)")
 
     def pieces(self, word: str) -> list[str]:
         """Pieces in byte letters; a special token inside the word is a piece of its own, with its own text."""
         if simple := self._simple.fullmatch(word):
             letters, mark = simple.groups()
-            return [letters.lower(), mark] if mark else [letters.lower()]
+            letters = letters.lower()
+            if not letters.isascii():
+                letters = letters.encode().decode("latin-1").translate(self._letters)
+            return [letters, mark] if mark else [letters]
         if self._special and "<" in word and self._special.search(word):
             found = []
             for part in self._special.split(word):

@@ -245,8 +245,24 @@ def test_articles_after_long_menus_are_learnt():
     labeller = main_text.train(page[:40])
     found = main_text.blocks(page[40])
     assert [b.text for b, p in zip(found, labeller.label([main_text.vectors(found)])[0]) if p >= 0.5] == [prose(40, 40), prose(540, 40)]
-    with pytest.raises(ValueError):
-        main_text.train(["<p>no article</p>"])
+
+
+def test_pages_without_articles_are_read_by_their_layout(spark):
+    # Made-up pages, none of which marks its article.
+    pages = [(k, "u", f"<div class='header'><p>{prose(k, 3)}</p></div><div class='content'><p>{prose(k + 50, 60)}</p></div><div class='footer'><p>us</p></div>") for k in range(20)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = main_text.extract(table, main_text.train_on_table(table)).collect()
+    assert len(got) == 20 and sum(r.text == prose(r.page_id + 50, 60) for r in got) >= 16
+
+
+@pytest.mark.parametrize("part", ["a<b ", "<b '", "<b \"' ", "<!", "<?x", "</script ", "<script>x</script ", "<div>", "<svg><g ", "<i =a", "<svg =a"])
+def test_broken_pages_are_read_in_linear_time(part):
+    import time
+
+    for end in ("", ">", "'>", "/>"):
+        start = time.process_time()
+        main_text.blocks(part * (600_000 // len(part)) + end)
+        assert time.process_time() - start < 6
 
 
 @pytest.mark.parametrize(
