@@ -9,12 +9,12 @@ splits the files by stripe.
 
 from __future__ import annotations
 
+import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -53,14 +53,17 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     """
     # Texts are encoded where they are read and stored as ids.  Finding the ranges
     # and sorting then handle ids alone, and no text is encoded twice.
-    tokens = stored(encode_documents(docs, tokenizer, end_id), "token-ids")
+    spec = read_spec(tokenizer)
+    # Ids of small vocabularies take two bytes on the way.
+    width = "<u2" if max(end_id, *json.loads(spec)["model"]["vocab"].values()) < 1 << 16 else "<u4"
+    tokens = stored(_encoded(docs, spec, end_id, width), "token-ids")
     ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(_numbered, _schema(docs.schema["doc_id"].dataType.simpleString())).write.options(**ORC_OPTIONS).orc(path)
+    ordered.mapInArrow(_numbered(width), _schema(docs.schema["doc_id"].dataType.simpleString())).write.options(**ORC_OPTIONS).orc(path)
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """Every document's ``doc_id`` and token ``ids``, closed by ``end_id``."""
-    spec = docs.sparkSession.sparkContext.broadcast(read_spec(tokenizer))
+def _encoded(docs: DataFrame, tokenizer_spec: str, end_id: int, width: str) -> DataFrame:
+    """Every document's ``doc_id`` and token ``ids``, closed by ``end_id``, as integers of the given width."""
+    spec = docs.sparkSession.sparkContext.broadcast(tokenizer_spec)
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,24 +71,31 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         for whole in batches:
             for at in range(0, whole.num_rows, ROWS_AT_ONCE):
                 batch = whole.slice(at, ROWS_AT_ONCE)
-                texts = [words.encode(x) + end for x in batch.column(1).to_pylist()]
-                ends = np.cumsum([0, *(len(x) // 4 for x in texts)]).astype(np.int32)
-                ids = pa.array(np.frombuffer(b"".join(texts), "<i4"), pa.int32())
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(ends, ids)], ["doc_id", "ids"])
+                ids = [np.frombuffer(words.encode(x) + end, "<u4").astype(width).tobytes() for x in batch.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {doc_id}, ids array<int>")
-
-
-def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the number of the task's part, and the place of each document in it."""
-    part, start = TaskContext.get().partitionId(), 0
-    for batch in batches:
-        sizes = pc.cast(pc.list_value_length(batch.column(1)), pa.int64()).to_numpy()
-        ends = start + np.cumsum(sizes)
-        columns = [pa.array(x) for x in (np.full(len(sizes), part, np.int32), ends - sizes, sizes)]
-        yield pa.RecordBatch.from_arrays([columns[0], batch.column(0), *columns[1:], batch.column(1)], ["part", "doc_id", "part_start", "n_tokens", "ids"])
-        start = int(ends[-1]) if len(ends) else start
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {doc_id}, ids binary")
+
+
+def _numbered(width: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The task that adds the number of its part, and each document's place there, to documents in order."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, start = TaskContext.get().partitionId(), 0
+        for whole in batches:
+            for at in range(0, whole.num_rows, ROWS_AT_ONCE):
+                batch = whole.slice(at, ROWS_AT_ONCE)
+                texts = batch.column(1).to_pylist()
+                sizes = np.array([len(x) for x in texts], np.int64) // np.dtype(width).itemsize
+                ends = np.cumsum(sizes)
+                ids = pa.array(np.frombuffer(b"".join(texts), width).astype(np.int32))
+                lists = pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), ids)
+                columns = [pa.array(np.full(len(sizes), part, np.int32)), batch.column(0), pa.array(start + ends - sizes), pa.array(sizes), lists]
+                yield pa.RecordBatch.from_arrays(columns, ["part", "doc_id", "part_start", "n_tokens", "ids"])
+                start += int(ends[-1])
+
+    return number
 
 
 def read_token_files(spark: SparkSession, path: str, doc_id_type: str = "long") -> DataFrame:

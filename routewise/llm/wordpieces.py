@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 # Words remembered per process before it starts anew; bounds its memory.
-MEMO_WORDS = 800_000
+MEMO_WORDS = 500_000
 
 # White space that every tokenizer of this kind drops.  Other white space
 # stays inside a word here, and its tokenizer drops it there.
