@@ -4,7 +4,7 @@
     python -m routewise <job> <data_dir> <out_dir> [--format parquet|csv]
 
 ``data_dir`` holds the archive tables as ``<table>.parquet``; the job's
-result is written to ``out_dir``, replacing what was there.
+result is written to ``out_dir``, which must not exist yet.
 """
 
 from __future__ import annotations
