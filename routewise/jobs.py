@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from routewise.plans import archive, audit, calendar, consolidate, distribution, intercity, metadata, routes, segments
+from routewise.plans import archive, audit, calendar, consolidate, distribution, intercity, metadata, recovery, routes, segments, traffic
 from routewise.streaming import distinct_store
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -14,7 +14,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 def catalogue() -> dict[str, Job]:
     """Every job that reads a folder of archive tables, by the name it is run under."""
-    modules = [audit, consolidate, metadata, calendar, intercity, segments, routes, distribution, archive, distinct_store]
+    modules = [audit, consolidate, metadata, calendar, intercity, segments, routes, traffic, recovery, distribution, archive, distinct_store]
     jobs: dict[str, Job] = {}
     for module in modules:
         for attr in dir(module):

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from routewise.functions.scalars import lat_lon, to_local, utc_date
-from routewise.operators.relational import distinct_measurements
+from routewise.operators.relational import distinct_measurements, flag_membership
+from routewise.plans.calendar import DAY_TYPE_CALENDAR_SQL, day_type_calendar
 from routewise.plans.common import DISTINCT_MEASUREMENTS_CTE, publish_table
-from routewise.plans.metadata import parse_piece_sql
+from routewise.plans.consolidate import MEASUREMENTS
+from routewise.plans.metadata import CONSOLIDATE_METADATA_SQL, consolidate_metadata, parse_piece_sql
+from routewise.plans.segments import BUILD_SEGMENTS_SQL, INTERCITY, build_segments
 from routewise.sources import files
 from routewise.sources.tables import SCHEMAS, Archive
 
@@ -139,3 +142,65 @@ DATA_DICTIONARY_COUNTS_SQL = " UNION ALL ".join(
     for table, schema in SCHEMAS.items()
     for f in schema.fields
 )
+
+
+def write_package(package: dict[str, DataFrame], folder: str) -> None:
+    """Store the tables of a package side by side, the measurements by project."""
+    for name, table in package.items():
+        if name == "measurements":
+            files.write_partitioned(table, f"{folder}/{name}", "project", spread=["ts"])
+        else:
+            files.write_table(table, f"{folder}/{name}")
+
+
+def package_links(package: dict[str, DataFrame]) -> DataFrame:
+    """Rows of each table of a package, and how many of them can be joined with the measurements (or, for these, the routes)."""
+    measurements, routes = package["measurements"], package["routes"]
+    intercity = measurements.where(F.col("project") == INTERCITY).select(F.col("route_id").alias("segment_id")).where("segment_id is not null")
+    dates = measurements.where("ts is not null").select(utc_date("ts").alias("date"))
+    partners = {
+        "measurements": (routes, ["project", "route_id"]),
+        "routes": (measurements, ["project", "route_id"]),
+        "segments": (intercity, ["segment_id"]),
+        "calendar": (dates, ["date"]),
+    }
+    counts = [
+        flag_membership(package[name].select(*keys), others, keys, "linked").agg(
+            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("n_rows"), F.count_if("linked").alias("n_linked")
+        )
+        for name, (others, keys) in partners.items()
+    ]
+    return reduce(DataFrame.unionAll, counts)
+
+
+def archive_package_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the cleaned archive as one package of linked tables, and report what it holds.
+
+    All tables are published at once: readers find either the whole new
+    package or the whole one before it.
+    """
+    a = Archive(spark, data_dir)
+    package = {
+        "measurements": distinct_measurements(a.observations),
+        "routes": consolidate_metadata(a.routes),
+        "segments": build_segments(a.links, a.routes, a.manual).where("direction = 1"),
+        "calendar": day_type_calendar(a.day_types),
+    }
+    folder = publish_table(spark, "archive_package", data_dir, lambda to: write_package(package, to))
+    stored = {name: files.read_table(spark, f"{folder}/{name}", table.schema) for name, table in package.items() if name != "measurements"}
+    return package_links({"measurements": files.read_partitioned(spark, f"{folder}/measurements", MEASUREMENTS, "project"), **stored})
+
+
+ARCHIVE_PACKAGE_SQL = f"""
+WITH {DISTINCT_MEASUREMENTS_CTE},
+r AS ({CONSOLIDATE_METADATA_SQL}),
+s AS (SELECT * FROM ({BUILD_SEGMENTS_SQL}) WHERE direction = 1),
+c AS ({DAY_TYPE_CALENDAR_SQL})
+SELECT 'measurements' AS table_name, count(*) AS n_rows, count(*) FILTER (WHERE EXISTS (
+  SELECT 1 FROM r WHERE r.project IS NOT DISTINCT FROM m.project AND r.route_id IS NOT DISTINCT FROM m.route_id)) AS n_linked FROM m
+UNION ALL SELECT 'routes', count(*), count(*) FILTER (WHERE EXISTS (
+  SELECT 1 FROM m WHERE r.project IS NOT DISTINCT FROM m.project AND r.route_id IS NOT DISTINCT FROM m.route_id)) FROM r
+UNION ALL SELECT 'segments', count(*), count(*) FILTER (WHERE segment_id IN (
+  SELECT route_id FROM m WHERE project = 'intercity' AND route_id IS NOT NULL)) FROM s
+UNION ALL SELECT 'calendar', count(*), count(*) FILTER (WHERE date IN (SELECT CAST(ts AS DATE) FROM m WHERE ts IS NOT NULL)) FROM c
+"""

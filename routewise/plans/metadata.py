@@ -373,7 +373,7 @@ HAVING count(DISTINCT origin) > 1 OR count(DISTINCT destination) > 1
 _EDGE_BLANKS = r"^\s+|\s+$"
 
 
-def _normal_form(c: str) -> F.Column:
+def normal_form(c: str) -> F.Column:
     return F.lower(F.regexp_replace(F.col(c), _EDGE_BLANKS, ""))
 
 
@@ -389,13 +389,13 @@ def project_name_mismatches(obs: DataFrame, routes: DataFrame) -> DataFrame:
         routes.where(F.col("project").isNotNull())
         .groupBy(F.col("project").alias("meta_project"))
         .agg(F.count(F.lit(1)).alias("n_meta_rows"))
-        .withColumn("_norm", _normal_form("meta_project"))
+        .withColumn("_norm", normal_form("meta_project"))
     )
     measured = (
         obs.where(F.col("project").isNotNull())
         .groupBy(F.col("project").alias("obs_project"))
         .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("_norm", _normal_form("obs_project"))
+        .withColumn("_norm", normal_form("obs_project"))
     )
     return (
         meta.join(measured, meta["_norm"].eqNullSafe(measured["_norm"]))
@@ -429,10 +429,10 @@ def recover_route_metadata(obs: DataFrame, routes: DataFrame) -> DataFrame:
     """
     described = (
         routes.where(F.col("matrix_project").isNull() & F.col("origin").isNotNull() & F.col("destination").isNotNull())
-        .groupBy(_normal_form("project").alias("_name"), F.col("route_id").alias("_route"), "origin", "destination")
+        .groupBy(normal_form("project").alias("_name"), F.col("route_id").alias("_route"), "origin", "destination")
         .agg(F.count_distinct("source").alias("_sources"))
     )
-    orphans = orphan_routes(obs, routes).withColumn("_own_name", _normal_form("project"))
+    orphans = orphan_routes(obs, routes).withColumn("_own_name", normal_form("project"))
     same = orphans["_own_name"].eqNullSafe(described["_name"]) & orphans["route_id"].eqNullSafe(described["_route"])
     return orphans.join(described, same, "left").select(
         "project", "route_id", "source", "origin", "destination", F.coalesce("_sources", F.lit(0)).alias("n_sources")

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from routewise.functions.geometry import EARTH_RADIUS_M, great_circle_m
 from routewise.functions.scalars import is_sunday_to_thursday, lat_lon
+from routewise.operators.components import connected
 from routewise.operators.relational import distinct_measurements
 from routewise.plans.common import DISTINCT_MEASUREMENTS_CTE
-from routewise.plans.metadata import parse_piece_sql
+from routewise.plans.metadata import normal_form, parse_piece_sql
+from routewise.session import materialize
 from routewise.sources.tables import Archive
 
 ORDINARY_DAY = 1
@@ -108,3 +110,46 @@ FROM v a JOIN v b ON b.project IS NOT DISTINCT FROM a.project AND b.route_id IS
  AND b.weekday = a.weekday AND b.hour = a.hour AND b.year = a.year + 1
 GROUP BY b.project, b.route_id, b.year
 """
+
+
+# Routes whose starts and whose ends are at most this far apart run between the same places.
+SAME_PLACE_M = 100
+
+# Edge of the cubes in which places are looked up; most places are far from the next cube.
+CUBE_M = 1000
+
+
+def _in_space(lon: str, lat: str) -> list[F.Column]:
+    """A place on the sphere in metres from its centre, where near places are near in every axis, also at the poles and the date line."""
+    x, y = F.radians(lon), F.radians(lat)
+    return [EARTH_RADIUS_M * c for c in (F.cos(y) * F.cos(x), F.cos(y) * F.sin(x), F.sin(y))]
+
+
+def same_road_routes(routes: DataFrame) -> DataFrame:
+    """Described routes with the group of all that run between the same places, whatever their project and number.
+
+    Routes with equal ends are reduced to one first.  The others are compared
+    where both ends fall in the same cubes; a place near a cube's side is looked
+    up in the next one too.
+    """
+    described = described_routes(routes)
+    ends = materialize(described.select(*ENDS).distinct().withColumn("id", F.monotonically_increasing_id()))
+    axes = {f"_{k}": c for k, c in enumerate([*_in_space(*ENDS[:2]), *_in_space(*ENDS[2:])])}
+    placed = ends.withColumns(axes)
+    own = placed.withColumns({k: F.floor(F.col(k) / CUBE_M) for k in axes})
+    around = placed.select(F.col("id").alias("other"), *[F.col(c).alias(f"other_{c}") for c in ENDS], *axes)
+    for k in axes:
+        cubes = [F.floor((F.col(k) + reach) / CUBE_M) for reach in (-SAME_PLACE_M - 1, SAME_PLACE_M + 1)]
+        around = around.withColumn(k, F.explode(F.sequence(*cubes)))
+    pairs = own.join(around, [*axes]).where("id < other")
+    for lon, lat in (ENDS[:2], ENDS[2:]):
+        pairs = pairs.where(great_circle_m(lon, lat, f"other_{lon}", f"other_{lat}") <= SAME_PLACE_M)
+    groups = connected(pairs.select(F.col("id").alias("a"), F.col("other").alias("b")))
+    grouped = ends.join(groups, F.col("id") == F.col("node"), "left").select(*ENDS, F.coalesce("root", "id").alias("group_id"))
+    members = described.join(grouped, ENDS)
+    sizes = members.groupBy("group_id").agg(F.count(F.lit(1)).alias("n_routes"), F.count_distinct(normal_form("project")).alias("n_projects"))
+    return members.join(sizes, "group_id").select("project", "route_id", *ENDS, "group_id", "n_routes", "n_projects")
+
+
+def same_road_routes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return same_road_routes(Archive(spark, data_dir).routes)
