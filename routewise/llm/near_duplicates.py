@@ -1,11 +1,16 @@
 """Joining documents that share most of their word five-grams.
 
-Every text gets a MinHash signature, cut into the keys of several *prefix
-trees*.  Texts that share a prefix in a tree are compared with each other.  The
-prefix is as long as it can be for the trees together to find the wanted share
-of all pairs (``shortest_prefix``).  A group of any size is compared in full:
-large ones are cut into blocks, and each pair of blocks is a piece of work of
-its own.
+Every text gets a MinHash signature.  A *forest* of prefix trees holds the
+signatures, each tree with the hashes in another order, and texts that share a
+prefix in some tree are compared with each other.
+
+How long a prefix has to match depends on how crowded the texts around it are.
+Short prefixes find the wanted share of all pairs in few trees, but many texts
+that have a passage in common share them too.  So a text's prefix is shortened
+only as far as its nodes stay small.  The longer the prefix, the more trees are
+searched, so that the recall is the same for each length (``trees_needed``).
+Texts that stay in a crowd at the longest prefix are nearly all copies of each
+other; they are compared in full, block by block.
 
 Pairs that look alike by their signatures are verified on their whole sets of
 five-grams.  Links join texts into classes.
@@ -16,6 +21,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,34 +31,50 @@ from pyspark.sql import functions as F
 from routewise.llm.phrase_index import words_of
 from routewise.llm.storage import read_table, stored
 from routewise.llm.wordpieces import Memo
+from routewise.operators.components import connected
 from routewise.session import materialize
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.995
 
-# Prefix trees, and minimum hashes in the key of each.
-TREES = 12
-DEPTH = 8
+# Minimum hashes in a signature.
+HASHES = 96
 
-# Texts in a block, about; larger groups are compared block by block.
+# Lengths of matched prefixes, from those of texts with few others around them to those of crowded ones.
+DEPTHS = (4, 8)
+
+# Most texts that share a prefix without being crowded, and about the size of a block of those that stay so.
 BLOCK = 512
 
 # Standard errors by which an estimate may miss the wanted similarity.
 SLACK = 3.5
 
 _MIX = np.random.default_rng(7).integers(1, 2**63, SHINGLE_WORDS + 1, dtype=np.uint64) | np.uint64(1)
-_TIMES = np.random.default_rng(11).integers(1, 2**31, TREES * DEPTH, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_PLUS = np.random.default_rng(13).integers(0, 2**32, TREES * DEPTH, dtype=np.uint32)
+_TIMES = np.random.default_rng(11).integers(1, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_PLUS = np.random.default_rng(13).integers(0, 2**32, HASHES, dtype=np.uint32)
 
 
-def shortest_prefix(similarity: float = SIMILARITY, recall: float = RECALL, trees: int = TREES) -> int:
-    """Longest prefix at which pairs of ``similarity`` still meet in some tree with probability ``recall``.
+def trees_needed(depth: int, similarity: float = SIMILARITY, recall: float = RECALL) -> int:
+    """Fewest trees in which pairs of ``similarity`` share a prefix of ``depth`` hashes with probability ``recall``.
 
-    Two texts share a prefix of k hashes in one tree with probability
-    similarity ** k.
+    All trees order the same hashes.  Of two texts that agree in m of them,
+    a tree has a common prefix with the chance of drawing only from those m.
     """
-    return max(1, math.floor(math.log(1 - (1 - recall) ** (1 / trees)) / math.log(similarity)))
+    agree = [math.comb(HASHES, m) * similarity**m * (1 - similarity) ** (HASHES - m) for m in range(HASHES + 1)]
+    miss = [1 - math.comb(m, depth) / math.comb(HASHES, depth) for m in range(HASHES + 1)]
+    trees = 1
+    while sum(p * q**trees for p, q in zip(agree, miss)) > 1 - recall:
+        trees += 1
+    return trees
+
+
+def forest(depth: int) -> np.ndarray:
+    """The hashes that make up the prefix of each tree: one row of ``depth`` positions a tree."""
+    rng, trees = np.random.default_rng(depth), trees_needed(depth)
+    # Trees cut from one order have no hash in common.
+    orders = [rng.permutation(HASHES)[: HASHES // depth * depth].reshape(-1, depth) for _ in range(0, trees, HASHES // depth)]
+    return np.concatenate(orders)[:trees]
 
 
 def _word_hash(word: bytes) -> int:
@@ -82,7 +104,7 @@ def shingles(text: str | None) -> np.ndarray:
 def signature(found: np.ndarray) -> np.ndarray:
     """Minimum of each hash function over a text's shingles."""
     low = (found >> np.uint64(32)).astype(np.uint32)
-    least = np.full(TREES * DEPTH, 2**32 - 1, np.uint32)
+    least = np.full(HASHES, 2**32 - 1, np.uint32)
     for at in range(0, len(low), 2000):
         np.minimum(least, (low[at : at + 2000, None] * _TIMES + _PLUS).min(axis=0), out=least)
     return least
@@ -124,12 +146,13 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield held
 
 
-def similar_pairs(marks: np.ndarray, blocks: np.ndarray, tree: int, depth: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+def similar_pairs(marks: np.ndarray, blocks: np.ndarray, crowded: np.ndarray, earlier: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of rows whose marks agree in a share of at least ``least``.
 
-    Rows of two different blocks are compared across the blocks only.  Pairs
-    that share a prefix in an earlier tree are left to that tree, so that each
-    pair comes up once.
+    Rows of two different blocks are compared across the blocks only.  So that
+    each pair comes up once, pairs that share a prefix in one of the
+    ``earlier`` trees are left to that tree, and pairs of two crowded texts to
+    the longer prefixes.
     """
     left = np.flatnonzero(blocks == blocks.min())
     right = np.flatnonzero(blocks == blocks.max())
@@ -141,28 +164,33 @@ def similar_pairs(marks: np.ndarray, blocks: np.ndarray, tree: int, depth: int,
             agree += of_left[:, None] == of_right
     i, j = np.nonzero(agree >= least * marks.shape[1])
     a, b = left[i], right[j]
+    new = ~(crowded[a] & crowded[b])
     if blocks.min() == blocks.max():
-        a, b = a[i < j], b[i < j]
-    prefixes = marks.reshape(len(marks), TREES, DEPTH)[:, :tree, :depth]
-    new = np.ones(len(a), bool)
-    for earlier in range(tree):
-        _, code = np.unique(prefixes[:, earlier], axis=0, return_inverse=True)
-        code = code.reshape(-1)
-        new &= code[a] != code[b]
-    return a[new], b[new]
+        new &= i < j
+    a, b = a[new], b[new]
+    for prefix in earlier:
+        if not len(a):
+            break
+        new = (marks[a][:, prefix] != marks[b][:, prefix]).any(axis=1)
+        a, b = a[new], b[new]
+    return a, b
 
 
-def _propose(texts: DataFrame, depth: int) -> DataFrame:
-    """Texts to verify against each other: ``piece``, ``doc_id``, its number ``at`` and those of its ``partners`` in the piece."""
-    least = SIMILARITY - SLACK * math.sqrt(SIMILARITY * (1 - SIMILARITY) / (TREES * DEPTH))
+def _compare(rows: DataFrame, trees: np.ndarray) -> DataFrame:
+    """Texts to verify against each other: ``piece``, ``doc_id``, its number ``at`` and those of its ``partners`` in the piece.
+
+    ``rows`` holds the texts of each ``prefix`` and in how many blocks to
+    compare them.
+    """
+    least = SIMILARITY - SLACK * math.sqrt(SIMILARITY * (1 - SIMILARITY) / HASHES)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _runs(batches):
-            marks = np.frombuffer(b"".join(rows["marks"].to_pylist()), np.uint8).reshape(rows.num_rows, -1)
             piece, blocks = rows["piece"][0].as_py(), rows["block"].to_numpy()
             if piece[-8:-4] != piece[-4:] and blocks.min() == blocks.max():
                 continue  # one of the two blocks is empty
-            a, b = similar_pairs(marks, blocks, piece[0], depth, least)
+            marks = np.frombuffer(b"".join(rows["marks"].to_pylist()), np.uint8).reshape(rows.num_rows, -1)
+            a, b = similar_pairs(marks, blocks, rows["crowded"].to_numpy(), trees[: piece[1]], least)
             if not len(a):
                 continue
             used = np.union1d(a, b)
@@ -178,21 +206,45 @@ def _propose(texts: DataFrame, depth: int) -> DataFrame:
     def number(column: Column) -> Column:
         return F.unhex(F.lpad(F.hex(column), 8, "0"))
 
-    doc_id = texts.schema["doc_id"].dataType.simpleString()
-    tree = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
-    prefix = F.concat(F.unhex(F.lpad(F.hex("tree"), 2, "0")), F.substring("marks", F.col("tree") * DEPTH + 1, F.lit(depth)))
-    rows = texts.select("doc_id", "marks", tree).select("doc_id", "marks", prefix.alias("prefix"))
-    large = rows.groupBy("prefix").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK)
-    large = materialize(large.select("prefix", F.ceil(F.col("n") / BLOCK).cast("int").alias("n_blocks")))
-    blocked = rows.join(large, "prefix", "left").withColumn("n_blocks", F.coalesce("n_blocks", F.lit(1)))
-    blocked = blocked.withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks").cast("int"))
+    doc_id = rows.schema["doc_id"].dataType.simpleString()
+    blocked = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks").cast("int"))
     # A block meets each block of its group, itself included.
     met = blocked.select("*", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("other"))
     piece = F.concat("prefix", number(F.least("block", "other")), number(F.greatest("block", "other")))
-    pieces = met.select(piece.alias("piece"), "doc_id", "block", "marks").repartition("piece").sortWithinPartitions("piece")
+    pieces = met.select(piece.alias("piece"), "doc_id", "block", "crowded", "marks").repartition("piece").sortWithinPartitions("piece")
     return pieces.mapInArrow(search, f"piece binary, doc_id {doc_id}, at int, partners array<int>")
 
 
+def _prefixes(texts: DataFrame, trees: np.ndarray, step: int) -> DataFrame:
+    """Each text with its prefix in each tree, which starts with the numbers of the step and the tree."""
+    keys = [F.concat(F.lit(bytes([step, k])), *[F.substring("marks", int(at) + 1, 1) for at in tree]) for k, tree in enumerate(trees)]
+    return texts.select("*", F.explode(F.array(*keys)).alias("prefix"))
+
+
+def _propose(texts: DataFrame) -> DataFrame:
+    """Texts to verify against each other, from the shortest prefixes that aren't crowded (see ``_compare``).
+
+    A pair is compared at the first length at which one of its texts isn't
+    crowded.  All nodes of that text are small, so none of them is passed over.
+    """
+    proposed = []
+    for step, depth in enumerate([*DEPTHS, DEPTHS[0]]):
+        trees = forest(depth)
+        rows = _prefixes(texts, trees, step)
+        large = rows.groupBy("prefix").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK)
+        large = materialize(large.select("prefix", F.ceil(F.col("n") / BLOCK).cast("int").alias("n_blocks")))
+        if step == len(DEPTHS) or large.isEmpty():
+            rows = rows.join(large, "prefix", "left").withColumns({"n_blocks": F.coalesce("n_blocks", F.lit(1)), "crowded": F.lit(False)})
+            proposed.append(stored(_compare(rows, trees), "proposed"))
+            break
+        crowd = stored(rows.join(large, "prefix", "left_semi").select("doc_id").distinct().withColumn("crowded", F.lit(True)), "crowd")
+        marked = texts.join(crowd, "doc_id", "left").withColumn("crowded", F.coalesce("crowded", F.lit(False)))
+        small = _prefixes(marked, trees, step).join(large, "prefix", "left_anti").withColumn("n_blocks", F.lit(1))
+        proposed.append(stored(_compare(small, trees), "proposed"))
+        texts = stored(texts.join(crowd, "doc_id", "left_semi"), "crowded")
+    return reduce(DataFrame.union, proposed)
+
+
 def verified_links(sets: list[np.ndarray], partners: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Number of links of each set, and the first set of those it is linked with, directly or through others.
 
@@ -250,31 +302,6 @@ def _verify(docs: DataFrame, proposed: DataFrame) -> DataFrame:
     return pieces.repartition("piece").sortWithinPartitions("piece").mapInArrow(verify, f"a {doc_id}, b {doc_id}, n_links long")
 
 
-def connected_classes(links: DataFrame) -> DataFrame:
-    """The smallest member of the class of each linked node: ``node``, ``root``.
-
-    Each round hangs the larger neighbours of every node, then the smaller
-    ones, on its smallest neighbour.  The rounds grow with the logarithm of the
-    longest chain of links, and no node's neighbours are gathered in one place.
-    """
-
-    def hang(edges: DataFrame, larger: bool) -> DataFrame:
-        around = edges.union(edges.select("b", "a")) if larger else edges.select("b", "a")
-        around = around.toDF("node", "other")
-        least = around.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("least"))
-        moved = around.join(least, "node")
-        moved = moved.where("other > node") if larger else moved.union(least.select("node", "node", "least"))
-        return moved.select(F.col("least").alias("a"), F.col("other").alias("b")).where("a <> b").distinct()
-
-    edges, before = links.select("a", "b").distinct(), None
-    while True:
-        edges = materialize(hang(hang(edges, larger=True), larger=False))
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.select(F.col("b").alias("node"), F.col("a").alias("root"))
-        before = now
-
-
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents that are copies or near copies of each other.
 
@@ -282,16 +309,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     smallest ``doc_id`` of its class), ``n_copies`` (documents with the same
     shingles, itself included) and ``n_links`` (verified links from its text to
     different texts).  Documents without words are alone in their class, as are
-    those without an id, whose class is null unless a copy has one.
+    those without an id, whose class is null unless a copy has one.  Of different
+    texts with one id, only one is compared with others.
     """
     sketches = stored(_sketch(docs), "signatures")
     copies = sketches.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n_copies"))
     copies = materialize(copies)
     texts = sketches.join(copies.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    proposed = stored(_propose(stored(texts, "texts"), shortest_prefix()), "proposed")
-    links = stored(_verify(docs, proposed), "links")
+    links = stored(_verify(docs, _propose(stored(texts, "texts"))), "links")
     n_links = links.groupBy(F.col("a").alias("first")).agg(F.sum("n_links").alias("n_links"))
-    roots = connected_classes(links.where("a <> b").select(F.greatest("a", "b").alias("b"), F.least("a", "b").alias("a"))).select(F.col("node").alias("first"), "root")
+    roots = connected(links.select("a", "b")).select(F.col("node").alias("first"), "root")
     classes = copies.join(roots, "first", "left").join(n_links, "first", "left")
     classes = classes.select("digest", F.coalesce("root", "first").alias("class_id"), "n_copies", "n_links")
     return sketches.select("doc_id", "digest").join(classes, "digest", "left").select(
