@@ -7,12 +7,15 @@ At every depth a Krichevsky-Trofimov estimate counts the bits that followed the
 same last bytes, and context-tree weighting mixes the estimates of all depths
 by how well each explains the training text.
 
-A word's probability depends on the word and the end of the one before it, so
-each such pair is scored once in a block of documents, however often it occurs:
+Only the first bytes of a word, its *head*, have the word before in their
+context.  So a word's probability is that of its head after the end of the word
+before, times that of its rest, which depends on the word alone.  Each distinct
+head with such an end and each distinct rest is spelt once in a block of
+documents, however often it occurs:
 
 1. ``code_blocks`` turns documents into blocks of word numbers, each with its
    own vocabulary.
-2. The byte contexts of all pairs are counted over the whole corpus, and
+2. The byte contexts of all heads and rests are counted over the whole corpus, and
    ``build_model`` weights the tree.
 3. ``score_documents`` joins the counts and scores back to the blocks and sums
    them up by document.
@@ -21,12 +24,12 @@ each such pair is scored once in a block of documents, however often it occurs:
 from __future__ import annotations
 
 import zlib
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,14 +39,20 @@ from routewise.llm.storage import read_table, stored
 DEPTH = 5
 
 # Each further byte of the word before predicts better, and makes more distinct
-# pairs of words to score.
+# heads to score.
 REACH = 2
 
-# Words to a block; the vocabulary of a block bounds what a task holds.
-BLOCK_WORDS = 4_000_000
+# First bytes of a word, or of a shorter one and the space after it, with the word before in their context.
+HEAD = DEPTH - 1
 
-# Pairs of words spelt out at once.
-PAIRS_AT_ONCE = 100_000
+# Bytes of text to a block; they bound what a task holds.
+BLOCK_BYTES = 16_000_000
+
+# Heads or rests of words spelt out at once.
+PARTS_AT_ONCE = 200_000
+
+# Contexts from which on a subtree is weighted one bit at a time.
+MANY_CONTEXTS = 20_000
 
 # The tree is cut into subtrees by the last bytes of the context.
 TOP = 2
@@ -51,7 +60,6 @@ TOP = 2
 # Every text ends with a token of its own. Words can't hold a line break.
 END = b"\n"
 
-_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _SMOOTH = 0.1
 
 
@@ -62,41 +70,36 @@ def code_blocks(docs: DataFrame) -> DataFrame:
     training.  Those without an id are not.
     """
 
+    def block(number: int, rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+        keys, texts = (pa.concat_arrays([x.column(i) for x in rows]) for i in (0, 1))
+        held_out = np.array([x is not None and zlib.crc32(str(x).encode()) % 10 == 0 for x in keys.to_pylist()])
+        split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+        flat, of_text = split.flatten(), pc.list_parent_indices(split)
+        some = pc.greater(pc.binary_length(flat), 0)  # white space at either end of a text leaves an empty word
+        coded = flat.filter(some).dictionary_encode()
+        sizes = np.bincount(of_text.filter(some).to_numpy(), minlength=len(keys))
+        codes = np.insert(coded.indices.to_numpy(), np.cumsum(sizes), len(coded.dictionary))
+        sizes += 1
+        words = pa.concat_arrays([coded.dictionary.cast(pa.binary()), pa.array([END])])
+        trained = np.bincount(codes[np.repeat(~held_out, sizes)], minlength=len(words))
+        lists = [keys, pa.array(held_out), pa.array(sizes, pa.int32()), pa.array(codes, pa.int32()), words, pa.array(trained, pa.int64())]
+        return pa.RecordBatch.from_arrays([pa.array([number]), *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists)], names)
+
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-
-        def begin():
-            codes: defaultdict = defaultdict()
-            codes.default_factory = codes.__len__
-            return codes, [], [], []
-
-        codes, keys, held_out, found = begin()
-        size = 0
-
-        def block() -> pa.RecordBatch:
-            sizes = np.array([len(x) for x in found], np.int32)
-            flat = np.concatenate(found)
-            trained = flat[np.repeat(~np.array(held_out), sizes)]
-            columns = [number, keys, held_out, sizes, flat, list(codes), np.bincount(trained, minlength=len(codes))]
-            return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(columns, types)], names)
-
-        for whole in batches:
-            types = [pa.int64(), *(pa.list_(t) for t in (whole.schema.field(0).type, pa.bool_(), pa.int32(), pa.int32(), pa.binary(), pa.int64()))]
-            for at in range(0, whole.num_rows, 200):
-                batch = whole.slice(at, 200)
-                for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                    words = [*(text or "").encode().translate(_LOWER).split(), END]
-                    keys.append(key)
-                    held_out.append(key is not None and zlib.crc32(str(key).encode()) % 10 == 0)
-                    found.append(np.fromiter(map(codes.__getitem__, words), np.int32, len(words)))
-                    size += len(words)
-                    if size >= BLOCK_WORDS:
-                        yield block()
-                        number += 1
-                        codes, keys, held_out, found = begin()
-                        size = 0
-        if found:
-            yield block()
+        rows, size = [], 0
+        for batch in batches:
+            start = 0
+            for end, length in enumerate(pc.binary_length(batch.column(1)).to_pylist(), 1):
+                size += length or 0
+                if size >= BLOCK_BYTES:
+                    yield block(number, [*rows, batch.slice(start, end - start)])
+                    number += 1
+                    rows, size, start = [], 0, end
+            if start < batch.num_rows:
+                rows.append(batch.slice(start))
+        if rows:
+            yield block(number, rows)
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     schema = f"block long, doc_id array<{doc_id}>, held_out array<boolean>, sizes array<int>, codes array<int>, words array<binary>, trained array<long>"
@@ -104,50 +107,50 @@ def code_blocks(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(code, schema)
 
 
-def word_pairs(words: list[bytes], codes: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """What words follow in a text: the ends that words have, the distinct pairs of such an end and a word, and each word's pair.
+def word_parts(words: list[bytes], codes: np.ndarray) -> list[tuple[list[bytes], list[bytes], np.ndarray]]:
+    """What the words of a text are spelt from: their distinct heads, then their rests.
 
-    A pair is the number of the end times the number of words, plus the number
-    of the word.  The first word of a document follows an end token, which the
-    last document of a block also has.
+    Each of the two has the bytes before every part, the parts, and the number
+    of each word's part.  The first word of a document follows an end token,
+    which the last document of a block also has.
     """
     ends: dict[bytes, int] = {}
+    heads: dict[bytes, int] = {}
     end_of = np.fromiter((ends.setdefault(x[-REACH:], len(ends)) for x in words), np.int64, len(words))
+    head_of = np.fromiter((heads.setdefault((x + b" ")[:HEAD], len(heads)) for x in words), np.int64, len(words))
     pairs = end_of[np.roll(codes, 1)]
-    pairs *= len(words)
-    pairs += codes
-    # As ``unique`` numbers them, in half its memory.
-    order = np.argsort(pairs)
-    pairs = pairs[order]
-    first = np.append(True, pairs[1:] != pairs[:-1])
-    place = np.empty(len(codes), np.int32)
-    place[order] = np.cumsum(first, dtype=np.int32) - 1
-    return list(ends), pairs[first], place
-
-
-def byte_contexts(before: list[bytes], words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte of each word after its ``DEPTH`` preceding ones, packed into an integer; and the byte's word.
-
-    ``before`` has the end of the word that each follows.  A space lies between
-    the two, and another ends the word.  What would lie further back is 0.
+    pairs *= len(heads)
+    pairs += head_of[codes]
+    distinct = pa.array(pairs).dictionary_encode()
+    end, head = (x.tolist() for x in np.divmod(distinct.dictionary.to_numpy(), len(heads)))
+    before, begun = [x + b" " for x in ends], [*heads]
+    return [
+        ([before[i] for i in end], [begun[i] for i in head], distinct.indices.to_numpy()),
+        ([b" " + x[:HEAD] for x in words], [(x + b" ")[HEAD:] for x in words], codes),
+    ]
+
+
+def byte_contexts(before: list[bytes], parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte of each part after its ``DEPTH`` preceding ones, packed into an integer; and the byte's part.
+
+    ``before`` has the bytes before each part, ``DEPTH`` at most.  What would
+    lie further back is 0.
     """
-    line = np.frombuffer(b"".join([x.rjust(DEPTH - 1, b"\0") + b" " + y + b" " for x, y in zip(before, words)]), np.uint8).astype(np.int64)
-    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    of_word = np.repeat(np.arange(len(words)), lengths)
+    line = np.frombuffer(b"".join([x.rjust(DEPTH, b"\0") + y for x, y in zip(before, parts)]), np.uint8).astype(np.int64)
+    of_part = np.repeat(np.arange(len(parts)), np.fromiter(map(len, parts), np.int64, len(parts)))
     width = len(line) - DEPTH
     grams = line[:width].copy()
     for k in range(1, DEPTH + 1):
         grams <<= 8
         grams |= line[k : k + width]
-    return grams[np.arange(len(of_word)) + of_word * DEPTH], of_word
+    return grams[np.arange(len(of_part)) + of_part * DEPTH], of_part
 
 
-def _spelt(words: list[bytes], ends: list[bytes], pairs: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """The byte contexts of all pairs, a slice of the pairs at a time."""
-    for at in range(0, len(pairs), PAIRS_AT_ONCE):
-        part = slice(at, at + PAIRS_AT_ONCE)
-        end, word = (x.tolist() for x in np.divmod(pairs[part], len(words)))
-        yield part, *byte_contexts([ends[i] for i in end], [words[i] for i in word])
+def _spelt(before: list[bytes], parts: list[bytes]) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """The byte contexts of all parts, a slice of the parts at a time."""
+    for at in range(0, len(parts), PARTS_AT_ONCE):
+        some = slice(at, min(at + PARTS_AT_ONCE, len(parts)))
+        yield some, *byte_contexts(before[some], parts[some])
 
 
 def _summed(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -163,9 +166,10 @@ def _gram_counts(blocks: DataFrame) -> DataFrame:
             for k, number in enumerate(batch.column(0).to_pylist()):
                 held_out, sizes, codes = (batch.column(i)[k].values.to_numpy(zero_copy_only=False) for i in (1, 2, 3))
                 words = batch.column(4)[k].values.to_pylist()
-                ends, pairs, place = word_pairs(words, codes)
-                trained = np.bincount(place, np.repeat(~held_out, sizes), len(pairs))
-                found = [_summed(grams, trained[part][of_word]) for part, grams, of_word in _spelt(words, ends, pairs)]
+                trained, found = np.repeat(~held_out, sizes), []
+                for before, parts, place in word_parts(words, codes):
+                    n = np.bincount(place, trained, len(parts))
+                    found += [_summed(grams, n[some][of_part]) for some, grams, of_part in _spelt(before, parts)]
                 grams, n = _summed(*map(np.concatenate, zip(*found)))
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.full(len(n), number), grams, n.astype(np.int64))], ["block", "gram", "n"])
 
@@ -228,7 +232,7 @@ def weigh(keys: list[np.ndarray], zeros: np.ndarray, ones: np.ndarray, below: np
 
 def _bits(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For the byte that ends each gram, its eight bits and the node of the byte's binary tree at which each is decided."""
-    byte, steps = (grams & 255)[:, None], np.arange(8)
+    byte, steps = (grams & 255).astype(np.int16)[:, None], np.arange(8, dtype=np.int16)
     return (byte >> (7 - steps)) & 1, (1 << steps) | (byte >> (8 - steps))
 
 
@@ -236,20 +240,20 @@ def _subtree(_: tuple, frame: pd.DataFrame) -> pd.DataFrame:
     """Weight the tree below one context of ``TOP`` bytes; one row with predictions and with the sums for the top."""
     grams, n = frame["gram"].to_numpy(), frame["n"].to_numpy(float)
     bits, steps = _bits(grams)
-    keys = [((((grams >> 8) & ((1 << 8 * d) - 1))[:, None] << 8) | steps).ravel() for d in range(TOP, DEPTH + 1)]
-    each = np.repeat(n, 8)
-    ones = each * bits.ravel()
-    zero, one, _, block = weigh(keys, each - ones, ones)
-    _, first, place = np.unique(steps.ravel(), return_index=True, return_inverse=True)
-    row = {
-        "suffix": int((grams[0] >> 8) & ((1 << 8 * TOP) - 1)),
-        "grams": grams,
-        "chances": np.where(bits.ravel() == 1, one, zero),
-        "steps": steps.ravel()[first],
-        "zeros": np.bincount(place, each - ones),
-        "ones": np.bincount(place, ones),
-        "block": block[first],
-    }
+    chances, tops = np.empty(bits.shape), []
+    # Each node of a byte's binary tree has a context tree of its own, so some bits can go before others, which takes less memory.
+    width = 1 if len(grams) >= MANY_CONTEXTS else 8
+    contexts = [((grams >> 8) & ((1 << 8 * d) - 1))[:, None] << 8 for d in range(TOP, DEPTH + 1)]
+    for at in range(0, 8, width):
+        bit, step = (x[:, at : at + width].ravel() for x in (bits, steps))
+        each = np.repeat(n, width)
+        ones = each * bit
+        zero, one, _, block = weigh([(x | steps[:, at : at + width]).ravel() for x in contexts], each - ones, ones)
+        chances[:, at : at + width] = np.where(bit == 1, one, zero).reshape(-1, width)
+        found, first, place = np.unique(step, return_index=True, return_inverse=True)
+        tops.append((found.astype(np.int64), np.bincount(place, each - ones), np.bincount(place, ones), block[first]))
+    row = {"suffix": int((grams[0] >> 8) & ((1 << 8 * TOP) - 1)), "grams": grams, "chances": chances.ravel()}
+    row |= dict(zip(("steps", "zeros", "ones", "block"), map(np.concatenate, zip(*tops))))
     return pd.DataFrame({k: [v] for k, v in row.items()})
 
 
@@ -297,7 +301,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     ``bits_per_byte`` (its code length).  Null and empty texts have the end
     token alone.
     """
-    blocks = stored(code_blocks(docs), "word-blocks")
+    # A row group to a block, else writing and reading would hold many blocks at once.
+    blocks = stored(code_blocks(docs), "word-blocks", {"parquet.block.row.count.limit": "1"})
     pairs = F.posexplode(F.arrays_zip("words", "trained")).alias("place", "entry")
     entries = blocks.select("block", pairs).select("block", F.col("place").cast("long").alias("place"), "entry.*")
     # A block holds each word once, so a word has as many rows here as there are blocks with it.
@@ -324,14 +329,16 @@ def score_documents(docs: DataFrame) -> DataFrame:
         order = np.argsort(key[~is_word])
         scored, of_gram = key[~is_word][order], value[~is_word][order]
         words = list(row["words"])
-        ends, pairs, place = word_pairs(words, row["codes"])
-        tree = np.zeros(len(pairs))
-        for part, grams, of_word in _spelt(words, ends, pairs):
-            tree[part] = np.bincount(of_word, of_gram[np.searchsorted(scored, grams)])
+        tree = np.zeros(len(row["codes"]))
+        for before, parts, place in word_parts(words, row["codes"]):
+            of_parts = np.zeros(len(parts))
+            for some, grams, of_part in _spelt(before, parts):
+                of_parts[some] = np.bincount(of_part, of_gram[np.searchsorted(scored, grams)], some.stop - some.start)
+            tree += of_parts[place]
         lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
         starts = np.concatenate([[0], np.cumsum(row["sizes"])[:-1]]).astype(int)
         by_doc = lambda values: np.add.reduceat(values[row["codes"]], starts)
-        score = np.add.reduceat(tree[place], starts)
+        score = np.add.reduceat(tree, starts)
         columns = [row["doc_id"], row["held_out"], row["sizes"], by_doc((known > 0).astype(int)), total, by_doc(base), score, -score * np.log2(10) / by_doc(lengths)]
         return pd.DataFrame(dict(zip(names, columns)))
 

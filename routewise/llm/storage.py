@@ -29,8 +29,11 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return job_dir(spark, "llm", f"{name}-{uuid.uuid4().hex}")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table once and read it back, so that later steps neither repeat its work nor need its executors."""
+def stored(df: DataFrame, name: str, options: dict[str, str] | None = None) -> DataFrame:
+    """Write a table once and read it back, so that later steps neither repeat its work nor need its executors.
+
+    ``options`` are those of the Parquet writer.
+    """
     path = new_folder(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.options(**{"compression": "zstd", **(options or {})}).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

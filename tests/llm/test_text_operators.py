@@ -187,6 +187,14 @@ def test_context_tree_is_a_distribution(spark, odd, empty):
     assert context_tree.score_documents(empty).count() == 0
 
 
+def test_blocks_of_long_words_stay_small(spark):
+    """A block's text is bounded, however few words it has."""
+    texts = [(i, f"Made up {chr(97 + i) * 3_000_000}") for i in range(12)]  # made-up words of 3 MB each
+    blocks = context_tree.code_blocks(spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)).select("doc_id", "sizes").collect()
+    assert [i for r in blocks for i in r.doc_id] == [*range(12)] and {n for r in blocks for n in r.sizes} == {4}
+    assert max(len(r.doc_id) for r in blocks) * 3_000_000 < 2 * context_tree.BLOCK_BYTES
+
+
 def test_notices_are_found_in_whole_texts(spark, odd, empty):
     docs = [(i, f"{prose(i, 40 * i)} {text} {prose(i + 50, 30)}") for i, text in enumerate(license_scan.NOTICES.values())]
     got = {(r.doc_id, r.notice) for r in license_scan.find_notices(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
