@@ -81,7 +81,8 @@ def _word_hash(word: bytes) -> int:
     return int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
 
 
-_words = Memo(_word_hash)
+# Kept as long as the process, so no more than the commonest words are worth their room.
+_words = Memo(_word_hash, 100_000)
 
 
 def shingles(text: str | None) -> np.ndarray:

@@ -59,7 +59,8 @@ class SentenceModel:
 
     def __init__(self, weights: dict[int, float], bias: float):
         self.weights, self.bias = weights, bias
-        self._of_word = Memo(lambda word: sum(self.weights.get(k, 0.0) for k in features(word)))
+        # The remembered words don't refer to the model, so a process frees both as soon as it drops the model.
+        self._of_word = Memo(lambda word: sum(weights.get(k, 0.0) for k in features(word)))
 
     def __reduce__(self):
         return SentenceModel, (self.weights, self.bias)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import collections
+import gc
 import itertools
 import random
 import re
+import weakref
 import zlib
 
 import numpy as np
@@ -212,6 +214,18 @@ def test_the_best_matching_notice_wins_its_place(spark):
     assert {(r.doc_id, r.notice) for r in license_scan.find_notices(docs).collect()} == {(0, "CC-BY-SA-4.0"), (1, "GPL-2.0"), (2, "All rights reserved")}
 
 
+def test_a_dropped_toxicity_model_is_freed_at_once():
+    model = toxicity.SentenceModel({1: 0.5}, 0.0)
+    model.score("some words to remember")
+    memo = weakref.ref(model._of_word)
+    gc.disable()
+    try:
+        del model
+        assert memo() is None
+    finally:
+        gc.enable()
+
+
 def test_toxicity_passes_over_texts_that_do_not_fit(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "TRAINING_CHARS", 30_000)
     # Made-up insults stand for toxic words; the first text alone is over the bound.
