@@ -17,8 +17,12 @@ documents, however often it occurs:
    own vocabulary.
 2. The byte contexts of all heads and rests are counted over the whole corpus, and
    ``build_model`` weights the tree.
-3. ``score_documents`` joins the counts and scores back to the blocks and sums
+3. ``score_documents`` brings the counts and scores back to the blocks and sums
    them up by document.
+
+Between blocks and model, words travel in arrays by a share of the vocabulary,
+and byte contexts in arrays by their last bytes.  A row for each would take
+several times the memory and disk.
 """
 
 from __future__ import annotations
@@ -46,7 +50,10 @@ REACH = 2
 HEAD = DEPTH - 1
 
 # Bytes of text to a block; they bound what a task holds.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
+
+# Shares of the vocabulary. The words of a share, with those of all blocks, are counted at once.
+SHARES = 1024
 
 # Heads or rests of words spelt out at once.
 PARTS_AT_ONCE = 200_000
@@ -158,8 +165,25 @@ def _summed(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct, np.bincount(place, n, len(distinct))
 
 
+def _cut(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+    """Values as one list from each start to the next."""
+    return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)), pa.int32()), pa.array(values))
+
+
+def _runs(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts."""
+    return np.flatnonzero(np.diff(values, prepend=-1))
+
+
+def _by_suffix(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that brings the grams with the same last bytes of context together, and those bytes in that order."""
+    suffix = _suffix(grams)
+    order = np.argsort(suffix, kind="stable")
+    return order, suffix[order]
+
+
 def _gram_counts(blocks: DataFrame) -> DataFrame:
-    """The distinct byte contexts of each block, counted in training text: ``block``, ``gram``, ``n``."""
+    """The distinct byte contexts of each block by their last bytes, counted in training text: ``block``, ``suffix``, ``grams``, ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,9 +195,50 @@ def _gram_counts(blocks: DataFrame) -> DataFrame:
                     n = np.bincount(place, trained, len(parts))
                     found += [_summed(grams, n[some][of_part]) for some, grams, of_part in _spelt(before, parts)]
                 grams, n = _summed(*map(np.concatenate, zip(*found)))
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.full(len(n), number), grams, n.astype(np.int64))], ["block", "gram", "n"])
+                order, suffix = _by_suffix(grams)
+                starts = _runs(suffix)
+                columns = [pa.array(np.full(len(starts), number)), pa.array(suffix[starts]), _cut(grams[order], starts), _cut(n[order].astype(np.int64), starts)]
+                yield pa.RecordBatch.from_arrays(columns, ["block", "suffix", "grams", "n"])
 
-    return blocks.select("block", "held_out", "sizes", "codes", "words").mapInArrow(count, "block long, gram long, n long")
+    return blocks.select("block", "held_out", "sizes", "codes", "words").mapInArrow(count, "block long, suffix long, grams array<long>, n array<long>")
+
+
+def _by_share(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The order that brings the words of each share of the vocabulary together, and the shares in that order."""
+    share = (pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False) % SHARES).astype(np.int64)
+    order = np.argsort(share, kind="stable")
+    return order, share[order]
+
+
+def _word_counts(blocks: DataFrame) -> DataFrame:
+    """How often training text has each word of each block: ``block``, ``share``, ``n``.
+
+    ``n`` is in the order of ``_by_share``.  One row of each share also has the
+    share's ``tokens`` in training text and its distinct words there, ``types``.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k, number in enumerate(batch.column(0).to_pylist()):
+                words, trained = (batch.column(i)[k].values for i in (1, 2))
+                order, share = _by_share(words)
+                starts = _runs(share)
+                ends = pa.array(np.append(starts, len(share)), pa.int32())
+                lists = [pa.ListArray.from_arrays(ends, x.take(pa.array(order))) for x in (words, trained)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(starts), number)), pa.array(share[starts]), *lists], ["block", "share", "words", "trained"])
+
+    def add(rows: pa.Table) -> pa.Table:
+        words = rows["words"].combine_chunks()
+        coded = words.flatten().dictionary_encode()
+        place = coded.indices.to_numpy()
+        n = np.bincount(place, rows["trained"].combine_chunks().flatten().to_numpy(), len(coded.dictionary)).astype(np.int64)
+        sizes = words.value_lengths().to_numpy()
+        sums = np.zeros((2, len(rows)), np.int64)
+        sums[:, 0] = n.sum(), np.count_nonzero(n)
+        return pa.table({"block": rows["block"], "share": rows["share"], "n": _cut(n[place], np.cumsum(sizes) - sizes), "tokens": sums[0], "types": sums[1]})
+
+    dealt = blocks.select("block", "words", "trained").mapInArrow(deal, "block long, share long, words array<binary>, trained array<long>")
+    return dealt.groupBy("share").applyInArrow(add, "block long, share long, n array<long>, tokens long, types long")
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -230,6 +295,11 @@ def weigh(keys: list[np.ndarray], zeros: np.ndarray, ones: np.ndarray, below: np
     return zero, one, left, weighted[nodes[0][1]]
 
 
+def _suffix(grams: np.ndarray) -> np.ndarray:
+    """The last ``TOP`` bytes of each gram's context."""
+    return (grams >> 8) & ((1 << 8 * TOP) - 1)
+
+
 def _bits(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For the byte that ends each gram, its eight bits and the node of the byte's binary tree at which each is decided."""
     byte, steps = (grams & 255).astype(np.int16)[:, None], np.arange(8, dtype=np.int16)
@@ -238,6 +308,7 @@ def _bits(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _subtree(_: tuple, frame: pd.DataFrame) -> pd.DataFrame:
     """Weight the tree below one context of ``TOP`` bytes; one row with predictions and with the sums for the top."""
+    frame = frame.sort_values("gram")
     grams, n = frame["gram"].to_numpy(), frame["n"].to_numpy(float)
     bits, steps = _bits(grams)
     chances, tops = np.empty(bits.shape), []
@@ -252,13 +323,18 @@ def _subtree(_: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         chances[:, at : at + width] = np.where(bit == 1, one, zero).reshape(-1, width)
         found, first, place = np.unique(step, return_index=True, return_inverse=True)
         tops.append((found.astype(np.int64), np.bincount(place, each - ones), np.bincount(place, ones), block[first]))
-    row = {"suffix": int((grams[0] >> 8) & ((1 << 8 * TOP) - 1)), "grams": grams, "chances": chances.ravel()}
+    row = {"suffix": int(_suffix(grams[0])), "grams": grams, "chances": chances.ravel()}
     row |= dict(zip(("steps", "zeros", "ones", "block"), map(np.concatenate, zip(*tops))))
     return pd.DataFrame({k: [v] for k, v in row.items()})
 
 
 def build_model(counts: DataFrame) -> DataFrame:
-    """Log10-probability of each byte in its context: ``gram``, ``score``, from counts of ``gram``.
+    """Log10-probability of each byte in its context: ``gram``, ``score``, from counts of ``gram``."""
+    return _scored_subtrees(counts).select(F.inline(F.arrays_zip("grams", "scores")).alias("gram", "score"))
+
+
+def _scored_subtrees(counts: DataFrame) -> DataFrame:
+    """The model by the last bytes of the context: ``suffix``, ``grams`` in ascending order, ``scores``.
 
     The subtree below each context of two bytes is weighted in one task; it
     holds distinct contexts only, never text.  The two levels above, at most
@@ -286,9 +362,37 @@ def build_model(counts: DataFrame) -> DataFrame:
                 bits, steps = _bits(row.grams)
                 top = shared.value[row.suffix][steps]
                 chance = np.where(bits == 1, top[..., 1], top[..., 0]) + top[..., 2] * row.chances.reshape(-1, 8)
-                yield pd.DataFrame({"gram": row.grams, "score": np.log10(chance).sum(axis=1)})
+                yield pd.DataFrame({"suffix": [row.suffix], "grams": [row.grams], "scores": [np.log10(chance).sum(axis=1)]})
+
+    return subtrees.select("suffix", "grams", "chances").mapInPandas(finish, "suffix long, grams array<long>, scores array<double>")
 
-    return subtrees.select("suffix", "grams", "chances").mapInPandas(finish, "gram long, score double")
+
+def _gram_scores(grams: DataFrame, model: DataFrame) -> DataFrame:
+    """The model's score of each byte context of each block: ``block``, ``suffix``, ``scores``.
+
+    ``scores`` are in the order of the row's ``grams``, which stay behind.  The blocks' contexts with the same last bytes stream past that part of the model.
+    """
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = scores = np.empty(0)
+        for batch in batches:
+            asking, found = [], []
+            for k, number in enumerate(batch.column(0).to_pylist()):
+                grams = batch.column(2)[k].values.to_numpy()
+                if number is None:
+                    # Seven digits of a byte's score are enough, and take half the room.
+                    known, scores = grams.copy(), batch.column(3)[k].values.to_numpy().astype(np.float32)
+                else:
+                    asking.append(k)
+                    found.append(scores[np.searchsorted(known, grams)])
+            if asking:
+                starts = np.cumsum([0, *map(len, found[:-1])])
+                rows = batch.select(["block", "suffix"]).take(pa.array(asking))
+                yield pa.RecordBatch.from_arrays([*rows.columns, _cut(np.concatenate(found), starts)], ["block", "suffix", "scores"])
+
+    # Rows of the model have no block, so they come first.
+    rows = grams.drop("n").unionByName(model, allowMissingColumns=True).repartition("suffix").sortWithinPartitions("suffix", "block")
+    return rows.select("block", "suffix", "grams", "scores").mapInArrow(look_up, "block long, suffix long, scores array<float>")
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -303,50 +407,40 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """
     # A row group to a block, else writing and reading would hold many blocks at once.
     blocks = stored(code_blocks(docs), "word-blocks", {"parquet.block.row.count.limit": "1"})
-    pairs = F.posexplode(F.arrays_zip("words", "trained")).alias("place", "entry")
-    entries = blocks.select("block", pairs).select("block", F.col("place").cast("long").alias("place"), "entry.*")
-    # A block holds each word once, so a word has as many rows here as there are blocks with it.
-    alike = Window.partitionBy("words")
-    counted = entries.select("block", "place", F.sum("trained").over(alike).alias("n"), (F.col("block") == F.min("block").over(alike)).alias("first"))
-    counts = stored(counted, "word-counts")
-    total, distinct = counts.where("first").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    counts = stored(_word_counts(blocks), "word-counts")
+    total, distinct = counts.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("types"), F.lit(0))).first()
     grams = stored(_gram_counts(blocks), "byte-contexts")
-    model = stored(build_model(grams.groupBy("gram").agg(F.sum("n").alias("n"))), "context-tree")
-    of_words = counts.select("block", F.col("place").alias("key"), F.col("n").cast("double").alias("value"), F.lit(True).alias("is_word"))
-    # Seven digits of a byte's score are enough, and take half the room.
-    score = F.col("score").cast("float").cast("double").alias("value")
-    of_grams = grams.select("block", "gram").join(model, "gram").select("block", F.col("gram").alias("key"), score, F.lit(False).alias("is_word"))
-
-    def add_up(_: tuple, texts: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"]
-        if texts.empty:
-            return pd.DataFrame({k: [] for k in names})
-        row, is_word = texts.iloc[0], found["is_word"].to_numpy(bool)
-        key, value = found["key"].to_numpy(), found["value"].to_numpy()
-        known = np.zeros(len(row["words"]))
-        known[key[is_word]] = value[is_word]
+    each = grams.select(F.inline(F.arrays_zip("grams", "n")).alias("gram", "n"))
+    scores = _gram_scores(grams, _scored_subtrees(each.groupBy("gram").agg(F.sum("n").alias("n"))))
+
+    def add_up(texts: pa.Table, found: pa.Table) -> pa.Table:
+        doc_id, held_out, sizes, codes, words = (texts[k].combine_chunks().flatten() for k in ("doc_id", "held_out", "sizes", "codes", "words"))
+        sizes, codes = sizes.to_numpy().astype(np.int64), codes.to_numpy()
+        known = np.empty(len(words), np.int64)
+        known[_by_share(words)[0]] = found.sort_by("share")["n"].combine_chunks().flatten().to_numpy()
         base = np.log10((known + _SMOOTH) / (total + _SMOOTH * (distinct + 1)))
-        order = np.argsort(key[~is_word])
-        scored, of_gram = key[~is_word][order], value[~is_word][order]
-        words = list(row["words"])
-        tree = np.zeros(len(row["codes"]))
-        for before, parts, place in word_parts(words, row["codes"]):
-            of_parts = np.zeros(len(parts))
-            for some, grams, of_part in _spelt(before, parts):
-                of_parts[some] = np.bincount(of_part, of_gram[np.searchsorted(scored, grams)], some.stop - some.start)
+        spelt = [(place, len(parts), [*_spelt(before, parts)]) for before, parts, place in word_parts(words.to_pylist(), codes)]
+        distinct_grams = np.unique(np.concatenate([grams for *_, slices in spelt for _, grams, _ in slices]))
+        of_gram = np.empty(len(distinct_grams))
+        of_gram[_by_suffix(distinct_grams)[0]] = found.sort_by("suffix")["scores"].combine_chunks().flatten().to_numpy()
+        tree = np.zeros(len(codes))
+        for place, n_parts, slices in spelt:
+            of_parts = np.zeros(n_parts)
+            for some, grams, of_part in slices:
+                of_parts[some] = np.bincount(of_part, of_gram[np.searchsorted(distinct_grams, grams)], some.stop - some.start)
             tree += of_parts[place]
-        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
-        starts = np.concatenate([[0], np.cumsum(row["sizes"])[:-1]]).astype(int)
-        by_doc = lambda values: np.add.reduceat(values[row["codes"]], starts)
+        lengths = pc.binary_length(words).to_numpy().astype(np.int64) + 1
+        starts = np.cumsum(sizes) - sizes
+        by_doc = lambda values: np.add.reduceat(values[codes], starts)
         score = np.add.reduceat(tree, starts)
-        columns = [row["doc_id"], row["held_out"], row["sizes"], by_doc((known > 0).astype(int)), total, by_doc(base), score, -score * np.log2(10) / by_doc(lengths)]
-        return pd.DataFrame(dict(zip(names, columns)))
+        columns = [doc_id, held_out, sizes, by_doc((known > 0).astype(np.int64)), np.full(len(sizes), total), by_doc(base), score, -score * np.log2(10) / by_doc(lengths)]
+        return pa.table(dict(zip(names, columns)))
 
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {doc_id}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double"
-    texts = blocks.drop("trained").groupBy("block")
-    found = of_words.union(of_grams).withColumnRenamed("block", "of_block")
-    return texts.cogroup(found.groupBy("of_block")).applyInPandas(add_up, schema)
+    names = [x.split()[0] for x in schema.split(", ")]
+    found = counts.select("block", "share", "n").unionByName(scores, allowMissingColumns=True)
+    return blocks.drop("trained").groupBy("block").cogroup(found.groupBy("block")).applyInArrow(add_up, schema)
 
 
 def language_model_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -197,6 +197,21 @@ def test_blocks_of_long_words_stay_small(spark):
     assert max(len(r.doc_id) for r in blocks) * 3_000_000 < 2 * context_tree.BLOCK_BYTES
 
 
+def test_words_are_counted_in_few_rows(spark):
+    """The words of a block travel in a bounded number of rows, however many there are, and are counted over all blocks."""
+    texts = [(i, " ".join(f"w{k}" for k in range(0, 9000, i))) for i in range(1, 7)]  # made-up words
+    blocks = context_tree.code_blocks(spark.createDataFrame(texts, "doc_id long, text string").repartition(3)).cache()
+    found = context_tree._word_counts(blocks).collect()
+    assert len(found) <= context_tree.SHARES * blocks.count()
+    trained = collections.Counter(w for i, text in texts if zlib.crc32(str(i).encode()) % 10 for w in [*text.split(), "\n"])
+    assert (sum(r.tokens for r in found), sum(r.types for r in found)) == (trained.total(), len(trained))
+    for b in blocks.collect():
+        n = [n for r in sorted(found, key=lambda r: r.share) if r.block == b.block for n in r.n]
+        assert sorted(n) == sorted(trained[bytes(w).decode()] for w in b.words)
+    scored = context_tree.score_documents(spark.createDataFrame(texts, "doc_id long, text string").repartition(3)).collect()
+    assert {r.doc_id: r.n_known for r in scored} == {i: sum(w in trained for w in [*text.split(), "\n"]) for i, text in texts}
+
+
 def test_notices_are_found_in_whole_texts(spark, odd, empty):
     docs = [(i, f"{prose(i, 40 * i)} {text} {prose(i + 50, 30)}") for i, text in enumerate(license_scan.NOTICES.values())]
     got = {(r.doc_id, r.notice) for r in license_scan.find_notices(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
